@@ -7,7 +7,6 @@ append, and recomputed slices are replaced with dynamic partition overwrite.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -17,16 +16,19 @@ def with_fields(schema: StructType, *extra: StructField) -> StructType:
     return StructType([*schema.fields, *extra])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table with its declared schema; a store never written reads as empty."""
-    try:
-        df = spark.read.schema(schema).option("basePath", path).parquet(path)
-        df.schema  # resolve now so a missing folder is detected here
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
