@@ -211,7 +211,11 @@ def duplicate_transactions(tx: DataFrame, within: dt.timedelta | None = None) ->
         prev_t = F.lag(t).over(w)
         next_t = F.lead(t).over(w)
         near = ((t - prev_t) <= gap * 1_000_000) | ((next_t - t) <= gap * 1_000_000)
-        rows = rows.filter(F.coalesce(near, F.lit(False)))
+        rows = (
+            rows.withColumn("_near", F.coalesce(near, F.lit(False)))
+            .filter(F.col("_near"))
+            .drop("_near")
+        )
     return (
         rows.groupBy(*keys)
         .agg(

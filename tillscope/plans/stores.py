@@ -9,6 +9,9 @@ lineage for whatever reads them next.  Writes are idempotent:
   rerun adds nothing and an existing row is never changed;
 * sales reports, performance snapshots, low-stock alerts and quarantine batches: the slice a
   run recomputes (dates, snapshot time, day, batch) is replaced by dynamic partition overwrite.
+
+A returned DataFrame reads the files present when it was created; after a later write to the
+same store, read the store again rather than reusing it.
 """
 
 from __future__ import annotations
