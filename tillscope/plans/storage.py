@@ -31,6 +31,19 @@ def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def spread_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Cluster rows by ``columns`` over the session's full parallelism before a partitioned
+    write: each output partition is written by one task, and many partitions are written by
+    many tasks at once.  The explicit count keeps adaptive execution from coalescing a small
+    result into a single task that would then write every partition one after another."""
+    spark = df.sparkSession
+    n = max(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+    )
+    return df.repartition(n, *columns)
+
+
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace only the partitions present in ``df``; others stay untouched."""
     (

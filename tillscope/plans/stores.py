@@ -30,6 +30,7 @@ from tillscope.plans.storage import (
     overwrite_partitions,
     read_store,
     row_fingerprint,
+    spread_by,
     with_fields,
 )
 from tillscope.sources import schemas as S
@@ -185,8 +186,8 @@ def store_sales_reports(
     """Write the sales reports partitioned by ``report_date``, replacing only the dates this run
     recomputes.  Returns the whole store read back."""
     rows = sales_report_rows(tx, products, as_of)
-    # Aggregated rows are few per date; one task per date keeps one file per date partition.
-    overwrite_partitions(rows.repartition("report_date"), path, "report_date")
+    # Aggregated rows are few per date: one file per date, many dates written in parallel.
+    overwrite_partitions(spread_by(rows, "report_date"), path, "report_date")
     return read_sales_reports(tx.sparkSession, path)
 
 
