@@ -254,3 +254,6 @@ SELECT s.product_id, NULL, NULL, FALSE, s.transaction_count, s.total_sales
 FROM sold s WHERE s.product_id IS NULL
    OR s.product_id NOT IN (SELECT product_id FROM products)
 """
+
+# The broadcast join returns exactly the rows of the plain inner join.
+BROADCAST_JOIN_PRODUCTS_SQL = JOIN_PRODUCTS_SQL

@@ -65,6 +65,24 @@ def cache_info(frames: dict[str, DataFrame]) -> list[tuple[str, bool, str]]:
     return [(name, df.is_cached, str(df.storageLevel)) for name, df in frames.items()]
 
 
+def cache_report(frames: dict[str, DataFrame]) -> DataFrame:
+    """One row per frame: name, cached flag, storage level and row count (counted from the
+    cache when the frame is pinned)."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"),
+            F.lit(df.is_cached).alias("is_cached"),
+            F.lit(str(df.storageLevel)).alias("storage_level"),
+            "row_count",
+        )
+        for name, df in frames.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def release_tables(frames: dict[str, DataFrame]) -> None:
     for df in frames.values():
         df.unpersist()
