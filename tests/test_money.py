@@ -1,0 +1,28 @@
+"""Exact money totals: order-independent, NaN-propagating, null when nothing to add."""
+
+from __future__ import annotations
+
+import math
+import random
+
+from pyspark.sql import functions as F
+
+from tillscope.functions.money import money_total
+
+
+def test_equal_sales_give_equal_totals_in_any_order(spark):
+    rng = random.Random(7)
+    amounts = [round(rng.uniform(-50, 5000), 2) for _ in range(2000)]
+    rows = [("a", x) for x in amounts] + [("b", x) for x in reversed(amounts)]
+    df = spark.createDataFrame(rows, "g string, amount double").repartition(7)
+    totals = {r.g: r.t for r in df.groupBy("g").agg(money_total("amount").alias("t")).collect()}
+    assert totals["a"] == totals["b"]
+    assert math.isclose(totals["a"], sum(amounts), rel_tol=1e-12)
+
+
+def test_nan_and_nulls(spark):
+    df = spark.createDataFrame(
+        [("n", float("nan")), ("n", 2.5), ("z", None), ("m", None), ("m", 1.25)], "g string, amount double"
+    )
+    out = {r.g: r.t for r in df.groupBy("g").agg(money_total(F.col("amount")).alias("t")).collect()}
+    assert math.isnan(out["n"]) and out["z"] is None and out["m"] == 1.25

@@ -1,0 +1,29 @@
+"""Exact money totals.
+
+Summing doubles depends on the order of the additions, so two groups with the same sales can
+get totals that differ in the last bit when their rows are summed in different tasks, and a
+ranking by total then breaks their tie arbitrarily.  ``money_total`` sums amounts as whole
+units of ``10 ** -scale`` in a 64-bit integer, which is exact and order-independent, and
+returns the correctly rounded double of the exact total.  NaN propagates as in ``sum``; a group
+with only missing amounts gives null.
+
+With the default scale of 4 an amount is exact when it has at most four decimals (currency
+amounts have two), and a group may total up to about 9.2e14 currency units.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DEFAULT_SCALE = 4
+
+
+def money_total(column: str | Column, scale: int = DEFAULT_SCALE) -> Column:
+    """Aggregate: the exact sum of ``column`` as a double (NaN if any amount is NaN)."""
+    a = F.col(column) if isinstance(column, str) else column
+    factor = 10**scale
+    units = F.sum(F.when(~F.isnan(a), F.round(a * F.lit(float(factor))).cast("bigint")))
+    return F.when(F.max(F.isnan(a)), F.lit(float("nan"))).otherwise(
+        units.cast("double") / F.lit(float(factor))
+    )

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.money import money_total
 from tillscope.operators.joins import join_products
 from tillscope.sources.tables import shared_folder
 
@@ -84,7 +85,10 @@ def top_products(tx: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     top = (
         join_products(tx, products)
         .groupBy("product_id", "product_name", "category")
-        .agg(F.sum("amount").alias("total_sales"), F.sum("quantity").cast("bigint").alias("quantity"))
+        .agg(
+            money_total("amount").alias("total_sales"),
+            F.sum("quantity").cast("bigint").alias("quantity"),
+        )
         .orderBy(*order)
         .limit(int(n))
     )
@@ -132,7 +136,7 @@ def top_products_per_category(
     per_product = (
         join_products(tx, products)
         .groupBy("category", "product_id", "product_name")
-        .agg(F.sum("amount").alias("total_sales"))
+        .agg(money_total("amount").alias("total_sales"))
     )
     order = [F.col("total_sales").desc()]
     if method == "row_number":

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions import literals as L
+from tillscope.functions.money import money_total
 from tillscope.operators.filters import filter_date_range, filter_day
 from tillscope.operators.joins import join_products
 
@@ -149,7 +150,7 @@ def products_by_category(tx: DataFrame, products: DataFrame, category: str) -> D
         tx.join(cat, on="product_id", how="inner")
         .groupBy("product_id", "product_name", "category", "price")
         .agg(
-            F.sum("amount").alias("total_sales"),
+            money_total("amount").alias("total_sales"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
             _count_ids().alias("transaction_count"),
         )

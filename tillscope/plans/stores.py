@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tillscope.functions import literals as L
+from tillscope.functions.money import money_total
 from tillscope.operators import cleaning, fraud, ranking, reports, sales
 from tillscope.operators.joins import join_products
 from tillscope.plans.storage import (
@@ -210,7 +211,8 @@ def performance_rows(tx: DataFrame, products: DataFrame, as_of: L.TimeLike) -> D
         join_products(tx, products)
         .groupBy("product_id", "product_name", "category")
         .agg(
-            F.sum("amount").alias("total_revenue"),
+            # Exact total: equal sales rank as a tie, broken by the key columns.
+            money_total("amount").alias("total_revenue"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
             F.count("transaction_id").alias("transaction_count"),
             F.avg("amount").alias("avg_ticket"),
