@@ -52,3 +52,21 @@ def as_date(value: TimeLike) -> dt.date:
 
 def as_datetime(value: TimeLike) -> dt.datetime:
     return dt.datetime.fromisoformat(iso_timestamp(value))
+
+
+_EPOCH = "1970-01-01"
+_US_PER_DAY = 86_400_000_000
+
+
+def epoch_micros(column: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` wall-clock value.
+
+    Built from the value's own date and time fields, so no session time zone is involved:
+    casting to ``timestamp`` first would make a difference across a daylight-saving change
+    come out an hour off.
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    days = F.datediff(F.to_date(c), F.lit(_EPOCH).cast("date")).cast("bigint")
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60
+    fraction = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")
+    return days * F.lit(_US_PER_DAY) + seconds.cast("bigint") * F.lit(1_000_000) + fraction

@@ -1,23 +1,82 @@
 """Bursts of identical charges: the same customer, product and amount repeated close in time.
 
 A burst is a maximal run of rows of one (customer, product, amount) key in which each row is
-at most ``gap`` after the previous one.  The computation is a gap-and-island pass: ``lag`` marks
-rows that start a new run, a running sum numbers the runs, and an aggregate per run gives its
-bounds, size and ids.
+at most ``gap`` after the previous one.  This is a gap-and-island computation, done so that a
+hot key never lands in one task:
+
+1. rows are windowed per (key, time chunk) (an hour by default) to find each row's previous
+   and next row inside its chunk;
+2. a small table with one row per (key, chunk) holds the chunk's first and last time and its
+   number of burst starts; a window over it (rows per key = chunks, bounded by the covered
+   time span) supplies the neighbours across chunk edges and each chunk's burst-number offset;
+3. rows get their global burst number from the chunk offset plus a running count inside the
+   chunk, and bursts are aggregated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.literals import epoch_micros
+
 BURST_KEYS = ("customer_id", "product_id", "amount")
 DEFAULT_GAP = dt.timedelta(minutes=10)
+DEFAULT_CHUNK = dt.timedelta(hours=1)
+
+
+def _us(delta: dt.timedelta) -> int:
+    return int(delta / dt.timedelta(microseconds=1))
+
+
+def with_neighbour_times(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time_col: str = "transaction_date",
+    tie_col: str = "transaction_id",
+    chunk: dt.timedelta = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add ``_t`` (epoch microseconds), ``_prev_t`` and ``_next_t``: the times of the previous
+    and next row of the same key in time order, across chunk edges.  Rows need a time."""
+    keys = list(keys)
+    chunk_us = _us(chunk)
+    timed = rows.withColumn("_t", epoch_micros(time_col)).withColumn(
+        "_chunk", F.floor(F.col("_t") / F.lit(chunk_us)).cast("bigint")
+    )
+    inside = Window.partitionBy(*keys, "_chunk").orderBy("_t", tie_col)
+    local = timed.withColumns(
+        {"_lag": F.lag("_t").over(inside), "_lead": F.lead("_t").over(inside)}
+    )
+    edges = local.groupBy(*keys, "_chunk").agg(
+        F.min("_t").alias("_c_min"), F.max("_t").alias("_c_max")
+    )
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    renamed = {k: f"_e{i}" for i, k in enumerate(keys)}
+    edges = edges.select(
+        *[F.col(k).alias(alias) for k, alias in renamed.items()],
+        F.col("_chunk").alias("_e_chunk"),
+        F.lag("_c_max").over(by_chunk).alias("_before"),
+        F.lead("_c_min").over(by_chunk).alias("_after"),
+    )
+    # Null is a key value here (a missing customer groups with other missing customers).
+    cond = F.col("_chunk") == F.col("_e_chunk")
+    for k, alias in renamed.items():
+        cond = cond & F.col(k).eqNullSafe(F.col(alias))
+    return local.join(edges, on=cond, how="inner").select(
+        *rows.columns,
+        "_t",
+        "_chunk",
+        F.coalesce("_lag", "_before").alias("_prev_t"),
+        F.coalesce("_lead", "_after").alias("_next_t"),
+    )
 
 
-def duplicate_bursts(tx: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
+def duplicate_bursts(
+    tx: DataFrame, gap: dt.timedelta = DEFAULT_GAP, chunk: dt.timedelta = DEFAULT_CHUNK
+) -> DataFrame:
     """One row per burst with at least two rows: keys, first and last time, row count and the
     sorted ids (repeats kept).  Rows missing a key or a date are ignored."""
     keys = list(BURST_KEYS)
@@ -27,20 +86,25 @@ def duplicate_bursts(tx: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFram
         & F.col("amount").isNotNull()
         & F.col("transaction_date").isNotNull()
     ).select(*keys, "transaction_date", "transaction_id")
-    gap_us = int(gap / dt.timedelta(microseconds=1))
-    t = F.unix_micros(F.col("transaction_date").cast("timestamp"))
-    by_time = Window.partitionBy(*keys).orderBy("transaction_date", "transaction_id")
-    starts = rows.withColumn("_t", t).withColumn(
+    timed = with_neighbour_times(rows, keys, chunk=chunk)
+    starts = timed.withColumn(
         "_start",
-        F.when(
-            F.lag("_t").over(by_time).isNull()
-            | ((F.col("_t") - F.lag("_t").over(by_time)) > F.lit(gap_us)),
-            F.lit(1),
-        ).otherwise(F.lit(0)),
-    )
-    numbered = starts.withColumn(
-        "_burst",
-        F.sum("_start").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        (F.col("_prev_t").isNull() | ((F.col("_t") - F.col("_prev_t")) > F.lit(_us(gap)))).cast("int"),
+    )
+    per_chunk = starts.groupBy(*keys, "_chunk").agg(F.sum("_start").alias("_n_starts"))
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(
+        *keys, "_chunk", F.coalesce(F.sum("_n_starts").over(by_chunk), F.lit(0)).alias("_offset")
+    )
+    # Rows at the same instant may come in any order; only the first of them can start a
+    # burst, so the start is put first among equal times before counting.
+    inside = (
+        Window.partitionBy(*keys, "_chunk")
+        .orderBy("_t", F.col("_start").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    numbered = starts.join(offsets, on=[*keys, "_chunk"], how="inner").withColumn(
+        "_burst", F.col("_offset") + F.sum("_start").over(inside)
     )
     return (
         numbered.groupBy(*keys, "_burst")

@@ -199,23 +199,20 @@ def duplicate_transactions(tx: DataFrame, within: dt.timedelta | None = None) ->
 
     Returns groups with more than one row, each with the (date, id) pairs of all its rows sorted
     by date then id, nulls first.  With ``within``, only rows that have another row of the group
-    at most that far away in time take part.
+    at most that far away in time take part (neighbours are found per key and hour chunk, so a
+    hot key is spread over many tasks).
     """
     keys = ["customer_id", "product_id", "amount"]
     rows = tx.select(*keys, "transaction_date", "transaction_id")
     if within is not None:
-        seconds = int(within.total_seconds())
-        w = Window.partitionBy(*keys).orderBy(F.col("transaction_date").asc_nulls_first())
-        gap = F.lit(seconds).cast("bigint")
-        t = F.unix_micros(F.col("transaction_date").cast("timestamp"))
-        prev_t = F.lag(t).over(w)
-        next_t = F.lead(t).over(w)
-        near = ((t - prev_t) <= gap * 1_000_000) | ((next_t - t) <= gap * 1_000_000)
-        rows = (
-            rows.withColumn("_near", F.coalesce(near, F.lit(False)))
-            .filter(F.col("_near"))
-            .drop("_near")
+        from tillscope.operators.bursts import with_neighbour_times
+
+        gap_us = int(within / dt.timedelta(microseconds=1))
+        dated = with_neighbour_times(rows.filter(F.col("transaction_date").isNotNull()), keys)
+        near = ((F.col("_t") - F.col("_prev_t")) <= F.lit(gap_us)) | (
+            (F.col("_next_t") - F.col("_t")) <= F.lit(gap_us)
         )
+        rows = dated.filter(F.coalesce(near, F.lit(False))).select(*rows.columns)
     return (
         rows.groupBy(*keys)
         .agg(
