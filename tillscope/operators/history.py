@@ -173,19 +173,27 @@ def performance_by_rank(snapshots: DataFrame, category: str | None = None) -> Da
 
 
 def performance_latest(snapshots: DataFrame, product_id: str | None = None) -> DataFrame:
-    """Each product's row from its newest snapshot (smallest name, then category, on ties)."""
+    """Each product's row from its newest snapshot (smallest name, then category, on ties).
+
+    A ``min_by`` aggregate per product (newest first is the smallest negated time), computed
+    map-side instead of a ranking window.
+    """
     rows = snapshots
     if product_id is not None:
         rows = rows.filter(F.col("product_id") == F.lit(product_id))
-    w = Window.partitionBy("product_id").orderBy(
-        F.col("analysis_date").desc(),
-        F.col("product_name").asc_nulls_first(),
-        F.col("category").asc_nulls_first(),
+    cols = ("product_id", "product_name", "category", "total_revenue", "transaction_count", "rank_overall", "analysis_date")
+    # Ascending order wanted: newest time, then name and category with nulls first.
+    order = F.struct(
+        (-L.epoch_micros("analysis_date")).alias("_newest"),
+        F.col("product_name").isNotNull().alias("_n"),
+        F.col("product_name"),
+        F.col("category").isNotNull().alias("_c"),
+        F.col("category"),
     )
     return (
-        rows.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .select("product_id", "product_name", "category", "total_revenue", "transaction_count", "rank_overall", "analysis_date")
+        rows.groupBy("product_id")
+        .agg(F.min_by(F.struct(*cols), order).alias("_row"))
+        .select("_row.*")
         .orderBy("product_id")
     )
 
@@ -253,17 +261,22 @@ def runs_search(
 
 
 def runs_latest(runs: DataFrame, status: str, job_name: str | None = None) -> DataFrame:
-    """Per job, its run with the given status and the latest end time (null end last)."""
+    """Per job, its run with the given status and the latest end time (null end last, ties by
+    the larger run id).
+
+    A ``max_by`` aggregate rather than a ranking window: there are only a few job names, and
+    the aggregate is computed map-side, so no single task has to sort a whole job's history.
+    """
     rows = runs.filter(F.col("status") == F.lit(status))
     if job_name is not None:
         rows = rows.filter(F.col("job_name") == F.lit(job_name))
-    w = Window.partitionBy("job_name").orderBy(
-        F.col("end_time").desc_nulls_last(), F.col("run_id").desc()
+    newest = F.struct(
+        F.col("end_time").isNotNull().alias("_has_end"), F.col("end_time"), F.col("run_id")
     )
     return (
-        rows.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
+        rows.groupBy("job_name")
+        .agg(F.max_by(F.struct(*runs.columns), newest).alias("_run"))
+        .select("_run.*")
         .orderBy("job_name")
     )
 
