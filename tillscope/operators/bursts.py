@@ -32,6 +32,26 @@ def _us(delta: dt.timedelta) -> int:
     return int(delta / dt.timedelta(microseconds=1))
 
 
+def keep_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs more than once (null and NaN key values match themselves).
+
+    A map-side count per key finds the repeated keys; a semi join keeps their rows.  Most keys
+    of a sales table occur once, so later per-key work (windows, collected lists) runs over a
+    small fraction of the rows.
+    """
+    keys = list(keys)
+    repeated = (
+        rows.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)])
+    )
+    same_key = F.lit(True)
+    for i, k in enumerate(keys):
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_r{i}"))
+    return rows.join(repeated, on=same_key, how="left_semi")
+
+
 def with_neighbour_times(
     rows: DataFrame,
     keys: Sequence[str],
@@ -86,7 +106,7 @@ def duplicate_bursts(
         & F.col("amount").isNotNull()
         & F.col("transaction_date").isNotNull()
     ).select(*keys, "transaction_date", "transaction_id")
-    timed = with_neighbour_times(rows, keys, chunk=chunk)
+    timed = with_neighbour_times(keep_repeated_keys(rows, keys), keys, chunk=chunk)
     starts = timed.withColumn(
         "_start",
         (F.col("_prev_t").isNull() | ((F.col("_t") - F.col("_prev_t")) > F.lit(_us(gap)))).cast("int"),

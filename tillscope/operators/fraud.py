@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions import literals as L
 from tillscope.functions import rules
+from tillscope.operators.bursts import keep_repeated_keys, with_neighbour_times
 from tillscope.sources.schemas import TRANSACTION_COLUMNS
 
 DEFAULT_K = 3.0
@@ -204,9 +205,9 @@ def duplicate_transactions(tx: DataFrame, within: dt.timedelta | None = None) ->
     """
     keys = ["customer_id", "product_id", "amount"]
     rows = tx.select(*keys, "transaction_date", "transaction_id")
+    # Pairs are collected only for keys that repeat, not for every (mostly single) key.
+    rows = keep_repeated_keys(rows, keys)
     if within is not None:
-        from tillscope.operators.bursts import with_neighbour_times
-
         gap_us = int(within / dt.timedelta(microseconds=1))
         dated = with_neighbour_times(rows.filter(F.col("transaction_date").isNotNull()), keys)
         near = ((F.col("_t") - F.col("_prev_t")) <= F.lit(gap_us)) | (
