@@ -35,6 +35,7 @@ from tillscope.plans.storage import (
     with_fields,
 )
 from tillscope.sources import schemas as S
+from tillscope.sources.tables import shared_folder
 
 # ---------------------------------------------------------------------------- daily reports
 
@@ -122,7 +123,10 @@ def store_fraud_alerts(
     rerun, whatever its ``as_of``, adds nothing.
     """
     spark = tx.sparkSession
-    candidates = flagged_alerts(tx, as_of, k)
+    # The flagged rows feed both the append and the returned alerts; checkpointing them (a few
+    # percent of the input) runs the screen once and fixes the set if an executor is lost.
+    shared_folder(spark)
+    candidates = flagged_alerts(tx, as_of, k).checkpoint(eager=True)
     stored = read_alerts(spark, path)
     new = candidates.join(stored.select("alert_id"), on="alert_id", how="left_anti")
     counter = Observation("fraud_alerts")
