@@ -44,6 +44,22 @@ def spread_by(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(n, *columns)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, column: str, values
+) -> DataFrame:
+    """Read only the partition folders ``<path>/<column>=<value>`` for ``values``.
+
+    Only those folders are listed, so the cost does not grow with the number of partitions the
+    table has accumulated (listing is the slow part on object stores).  Missing folders are
+    skipped; with none present the result is empty.
+    """
+    folders = [f"{path.rstrip('/')}/{column}={value}" for value in values]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace only the partitions present in ``df``; others stay untouched."""
     (
