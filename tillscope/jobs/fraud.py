@@ -164,3 +164,43 @@ SELECT * FROM f WHERE is_outlier OR fraud_risk IN ('MEDIO_RIESGO', 'ALTO_RIESGO'
 def run_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per registered customer id."""
     return fraud.customer_profile(T.transactions(spark, data_dir), T.customers(spark, data_dir), K)
+
+
+def run_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client retry next to the transaction it retries."""
+    return fraud.retry_chains(T.transactions(spark, data_dir))
+
+
+RETRY_CHAINS_SQL = """
+WITH o AS (
+  SELECT transaction_id AS original_id,
+         arg_min({'d': transaction_date, 'c': customer_id, 'p': product_id, 'a': amount},
+                 {'n': transaction_date IS NULL, 'd': transaction_date}) AS v
+  FROM transactions WHERE NOT suffix(transaction_id, '-R') GROUP BY transaction_id
+)
+SELECT r.transaction_id AS retry_id, left(r.transaction_id, length(r.transaction_id) - 2) AS original_id,
+       r.customer_id, r.product_id, r.amount, r.transaction_date AS retry_date,
+       o.v.d AS original_date, o.v.a AS original_amount,
+       epoch_us(r.transaction_date - o.v.d) / 60000000.0 AS minutes_after,
+       CASE WHEN o.original_id IS NULL THEN NULL
+            ELSE r.customer_id IS NOT DISTINCT FROM o.v.c AND r.product_id IS NOT DISTINCT FROM o.v.p
+                 AND r.amount IS NOT DISTINCT FROM o.v.a END AS same_charge,
+       COALESCE(r.amount > 0 AND o.v.a > 0, FALSE) AS both_charged
+FROM transactions r LEFT JOIN o ON left(r.transaction_id, length(r.transaction_id) - 2) = o.original_id
+WHERE suffix(r.transaction_id, '-R')
+"""
+
+
+def run_refund_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund share and refunded amount per known product."""
+    return fraud.refund_rate_by_product(T.transactions(spark, data_dir), T.products(spark, data_dir))
+
+
+REFUND_RATE_BY_PRODUCT_SQL = """
+SELECT p.product_id, p.product_name, p.category, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE t.amount < 0) AS refund_rows,
+       100.0 * COUNT(*) FILTER (WHERE t.amount < 0) / COUNT(*) AS refund_pct,
+       COALESCE(-SUM(t.amount) FILTER (WHERE t.amount < 0), 0.0) AS refunded_amount
+FROM transactions t JOIN products p ON t.product_id = p.product_id
+GROUP BY 1, 2, 3
+"""

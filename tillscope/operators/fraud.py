@@ -301,3 +301,93 @@ def customer_profile(tx: DataFrame, customers: DataFrame, k: float = DEFAULT_K)
 
 def transaction_part(df: DataFrame) -> DataFrame:
     return df.select(*TRANSACTION_COLUMNS)
+
+
+RETRY_SUFFIX = "-R"
+
+
+def retry_chains(tx: DataFrame) -> DataFrame:
+    """Each client retry (id ending in ``-R``) next to the transaction it retries.
+
+    The original is the earliest row (by event time, nulls last) with the id minus the suffix,
+    reduced to one row per id by a map-side ``min_by`` before the join, so a retry yields one
+    row however many copies its original has.  ``same_charge`` tells whether customer, product
+    and amount repeat (null-safe), ``both_charged`` whether both amounts are positive, and
+    ``minutes_after`` how long after the original the retry happened.  Retries whose original
+    is missing keep null original columns.
+    """
+    is_retry = F.col("transaction_id").endswith(RETRY_SUFFIX)
+    base = F.expr(f"substring(transaction_id, 1, length(transaction_id) - {len(RETRY_SUFFIX)})")
+    retries = tx.filter(is_retry).select(
+        F.col("transaction_id").alias("retry_id"),
+        base.alias("original_id"),
+        "customer_id",
+        "product_id",
+        "amount",
+        F.col("transaction_date").alias("retry_date"),
+    )
+    earliest = F.struct(F.col("transaction_date").isNull(), F.col("transaction_date"))
+    originals = (
+        tx.filter(~is_retry)
+        .groupBy(F.col("transaction_id").alias("original_id"))
+        .agg(
+            F.min_by(
+                F.struct(
+                    F.col("transaction_date").alias("original_date"),
+                    F.col("customer_id").alias("original_customer"),
+                    F.col("product_id").alias("original_product"),
+                    F.col("amount").alias("original_amount"),
+                ),
+                earliest,
+            ).alias("_o")
+        )
+        .select("original_id", "_o.*")
+    )
+    joined = retries.join(originals, on="original_id", how="left")
+    minutes = (L.epoch_micros("retry_date") - L.epoch_micros("original_date")) / F.lit(60_000_000.0)
+    same = (
+        F.col("customer_id").eqNullSafe(F.col("original_customer"))
+        & F.col("product_id").eqNullSafe(F.col("original_product"))
+        & F.col("amount").eqNullSafe(F.col("original_amount"))
+    )
+    return joined.select(
+        "retry_id",
+        "original_id",
+        "customer_id",
+        "product_id",
+        "amount",
+        "retry_date",
+        "original_date",
+        "original_amount",
+        minutes.alias("minutes_after"),
+        F.when(F.col("original_customer").isNull() & F.col("original_date").isNull(), F.lit(None))
+        .otherwise(same)
+        .cast("boolean")
+        .alias("same_charge"),
+        F.coalesce((F.col("amount") > 0) & (F.col("original_amount") > 0), F.lit(False)).alias(
+            "both_charged"
+        ),
+    )
+
+
+def refund_rate_by_product(tx: DataFrame, products: DataFrame) -> DataFrame:
+    """Per known product: sale rows, refund rows (negative amount), refund share in percent
+    and refunded amount, highest share first."""
+    refunds = F.col("amount") < 0
+    return (
+        tx.join(products.select("product_id", "product_name", "category"), on="product_id")
+        .groupBy("product_id", "product_name", "category")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(refunds).alias("refund_rows"),
+            F.coalesce(-F.sum(F.when(refunds, F.col("amount"))), F.lit(0.0)).alias("refunded_amount"),
+        )
+        .withColumn("refund_pct", F.col("refund_rows") * F.lit(100.0) / F.col("rows"))
+        .select("product_id", "product_name", "category", "rows", "refund_rows", "refund_pct", "refunded_amount")
+        .orderBy(
+            F.col("refund_pct").desc(),
+            "product_id",
+            F.col("product_name").asc_nulls_first(),
+            F.col("category").asc_nulls_first(),
+        )
+    )
