@@ -112,3 +112,33 @@ def test_new_rows_screen_uses_history_only(spark):
     assert out[0].mu == pytest.approx(11.0)
     nothing = fraud.fraud_screen_new_rows(tx_frame(spark, new), cutoff).collect()
     assert nothing == []
+
+
+def test_retry_chains_link_each_retry_once(spark):
+    t0 = ts("2024-02-01 10:00:00")
+    df = tx_frame(
+        spark,
+        [
+            ("X1", "C1", "P1", 1, 20.0, t0),
+            ("X1", "C1", "P1", 1, 20.0, t0),  # exact copy of the original
+            ("X1", "C1", "P1", 1, -20.0, t0 - dt.timedelta(minutes=1)),  # earlier corrected copy
+            ("X1-R", "C1", "P1", 1, 20.0, t0 + dt.timedelta(minutes=5)),
+            ("X2-R", "C2", "P2", 1, 9.0, t0),  # original never received
+        ],
+    )
+    rows = {r.retry_id: r for r in fraud.retry_chains(df).collect()}
+    assert set(rows) == {"X1-R", "X2-R"}
+    one = rows["X1-R"]
+    # The earliest original copy is the corrected one, a minute before the first charge.
+    assert one.original_amount == -20.0 and one.minutes_after == pytest.approx(6.0)
+    assert one.same_charge is False and one.both_charged is False
+    none = rows["X2-R"]
+    assert none.original_date is None and none.same_charge is None and none.both_charged is False
+
+
+def test_refund_rate(spark):
+    t0 = ts("2024-02-01 10:00:00")
+    df = tx_frame(spark, [("A", "C", "P1", 1, 10.0, t0), ("B", "C", "P1", 1, -4.0, t0), ("C", "C", "P9", 1, -1.0, t0)])
+    products = spark.createDataFrame([("P1", "Lamp", "Home", 1.0, 1)], "product_id string, product_name string, category string, price double, stock int")
+    row = fraud.refund_rate_by_product(df, products).first()
+    assert (row.rows, row.refund_rows, row.refund_pct, row.refunded_amount) == (2, 1, 50.0, 4.0)
