@@ -18,7 +18,13 @@ from pyspark.sql.types import StringType, StructField
 
 from tillscope.functions import literals as L
 from tillscope.operators import cleaning, filters, joins, sales
-from tillscope.plans.storage import append, overwrite_partitions, read_store, with_fields
+from tillscope.plans.storage import (
+    append,
+    overwrite_partitions,
+    read_partitions,
+    read_store,
+    with_fields,
+)
 from tillscope.sources import files
 from tillscope.sources import schemas as S
 
@@ -168,18 +174,18 @@ def incremental_load(
         tx = spark.read.schema(S.TRANSACTIONS).parquet(transactions_path)
         loaded = read_store(spark, target, _INCREMENTAL_SCHEMA).select("transaction_id")
         new = filters.filter_since(tx, since).join(loaded, on="transaction_id", how="left_anti")
-        if new.isEmpty():
-            empty = spark.createDataFrame([], S.TRANSACTIONS)
-            return LoadResult(empty, 0, 0)
         load_id = f"{run_id}-{uuid.uuid4().hex[:8]}"
         counter = Observation("incremental")
         out = new.withColumns({"run_id": F.lit(run_id), "load_id": F.lit(load_id)})
+        # One pass: rows go under a fresh load_id partition, and a partitioned write of no rows
+        # creates no partition, so nothing is stored when nothing qualifies.
         append(out.observe(counter, F.count(F.lit(1)).alias("rows")), target, "load_id")
-        rows = (
-            read_store(spark, target, _INCREMENTAL_SCHEMA)
-            .filter(F.col("load_id") == F.lit(load_id))
-            .select(*S.TRANSACTION_COLUMNS)
+        appended = int(counter.get.get("rows", 0))
+        if appended == 0:
+            return LoadResult(spark.createDataFrame([], S.TRANSACTIONS), 0, 0)
+        rows = read_partitions(spark, target, _INCREMENTAL_SCHEMA, "load_id", [load_id]).select(
+            *S.TRANSACTION_COLUMNS
         )
-        return LoadResult(rows, int(counter.get["rows"]), 0)
+        return LoadResult(rows, appended, 0)
 
     return _audited(spark, f"{root}/job_runs", INCREMENTAL_JOB, f"since={since_text}", body)

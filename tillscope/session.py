@@ -39,3 +39,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tills
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings sized for a cluster job over ``input_bytes`` of Parquet.
+
+    Shuffles start with roughly one partition per ``target_partition_bytes`` of input, so a
+    partition fits comfortably in an executor's memory; AQE then coalesces small partitions
+    towards the same target and splits skewed ones above five times the median.  Scan splits
+    use the same size.
+    """
+    partitions = max(200, -(-int(input_bytes) // int(target_partition_bytes)))
+    size = str(int(target_partition_bytes))
+    return {
+        **{k: v for k, v in RECOMMENDED_CONF.items() if k != "spark.ui.showConsoleProgress"},
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+    }
