@@ -266,7 +266,7 @@ def store_low_stock_alerts(
     them read back."""
     d = L.iso_date(day)
     rows = sales.low_stock_alerts(tx, products, day, threshold).withColumn("alert_day", F.lit(d))
-    overwrite_partitions(rows.coalesce(1), path, "alert_day")
+    overwrite_partitions(rows, path, "alert_day")
     spark = tx.sparkSession
     stored = spark.read.parquet(path).filter(F.col("alert_day") == F.lit(d))
     return stored.select("product_id", "product_name", "category", "stock", "units_sold").orderBy(
