@@ -58,6 +58,7 @@ def test_alert_store_rerun_adds_nothing(spark, scratch):
 
 def test_reviews_mark_alerts_once(spark, scratch):
     alerts = stores.store_fraud_alerts(_tx(spark), f"{scratch}/alerts", "2024-04-01 00:00:00").alerts
+    # Reviewer handles and notes are made up for the test.
     reviews = spark.createDataFrame(
         [(1, "B", "ana", ts("2024-04-02 00:00:00"), None), (2, "B", "bo", ts("2024-04-03 00:00:00"), "ok"),
          (3, "ZZ", "bo", ts("2024-04-03 00:00:00"), None)],
