@@ -64,8 +64,10 @@ def clean_strict(tx: DataFrame) -> DataFrame:
 def rejected_transactions(tx: DataFrame) -> DataFrame:
     """Every row the standard cleaning removes, with the first rule it failed.
 
-    Together with ``clean_transactions`` this partitions the input as a multiset: one window
-    pass numbers the valid copies of each id, copy 1 is clean and the rest are duplicates.
+    Together with ``clean_transactions`` this partitions the input as a multiset.  Rows that
+    pass the rules but lose de-duplication are the valid rows minus one copy of each kept row
+    (``exceptAll``): an aggregation keyed by whole rows, combined map-side, so even an id with
+    a very large number of copies is never numbered in a single task.
     """
     missing, bad_amount, bad_quantity = _standard_checks(tx)
     first_reason = (
@@ -74,14 +76,9 @@ def rejected_transactions(tx: DataFrame) -> DataFrame:
         .when(bad_quantity, F.lit(REASON_QUANTITY))
     )
     scored = tx.withColumn("reason", first_reason)
-    w = Window.partitionBy("transaction_id").orderBy(*_survivor_order(tx.columns))
-    # Rows already rejected by a rule do not take part in de-duplication: number only the rest.
-    valid = scored.filter(F.col("reason").isNull())
-    duplicates = (
-        valid.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") > 1)
-        .drop("_rn")
-        .withColumn("reason", F.lit(REASON_DUPLICATE))
+    valid = scored.filter(F.col("reason").isNull()).drop("reason")
+    duplicates = valid.exceptAll(keep_first_per_id(valid)).withColumn(
+        "reason", F.lit(REASON_DUPLICATE)
     )
     return scored.filter(F.col("reason").isNotNull()).unionByName(duplicates)
 
