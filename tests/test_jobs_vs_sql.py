@@ -1,8 +1,11 @@
 """Every ready-to-run job that has a SQL statement of its result is checked against DuckDB
-running that statement over the same sample tables (sf0.01)."""
+running that statement over the same sample tables: sf0.01, and the small sample with nulls,
+repeated rows and repeated keys ("odd")."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.support import duck_views, matches_sql
@@ -18,9 +21,17 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sample(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} sample")
+    return folder
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
-    return duck_views(sf001)
+def duck(sample):
+    return duck_views(sample)
 
 
 def test_every_sql_has_a_job():
@@ -31,7 +42,7 @@ def test_every_sql_has_a_job():
 
 
 @pytest.mark.parametrize("module,name", CASES)
-def test_job_matches_sql(spark, sf001, duck, module, name):
-    df = getattr(module, "run_" + name)(spark, sf001)
+def test_job_matches_sql(spark, sample, duck, module, name):
+    df = getattr(module, "run_" + name)(spark, sample)
     ok, detail = matches_sql(df, duck, getattr(module, name.upper() + "_SQL"))
     assert ok, detail
