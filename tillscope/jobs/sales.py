@@ -257,3 +257,21 @@ FROM sold s WHERE s.product_id IS NULL
 
 # The broadcast join returns exactly the rows of the plain inner join.
 BROADCAST_JOIN_PRODUCTS_SQL = JOIN_PRODUCTS_SQL
+
+
+def run_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who bought on at least two distinct days, with their purchase rhythm."""
+    return sales.repeat_customers(T.transactions(spark, data_dir), 2)
+
+
+REPEAT_CUSTOMERS_SQL = """
+SELECT customer_id, COUNT(DISTINCT CAST(transaction_date AS DATE)) AS purchase_days,
+       MIN(transaction_date) AS first_purchase, MAX(transaction_date) AS last_purchase,
+       CASE WHEN COUNT(DISTINCT CAST(transaction_date AS DATE)) > 1 THEN
+         date_diff('day', CAST(MIN(transaction_date) AS DATE), CAST(MAX(transaction_date) AS DATE))
+         / (COUNT(DISTINCT CAST(transaction_date AS DATE)) - 1) END AS avg_days_between
+FROM transactions
+WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+GROUP BY customer_id HAVING COUNT(DISTINCT CAST(transaction_date AS DATE)) >= 2
+ORDER BY purchase_days DESC, customer_id
+"""

@@ -248,3 +248,27 @@ def low_stock_alerts(
             F.col("category").asc_nulls_first(),
         )
     )
+
+
+def repeat_customers(tx: DataFrame, min_days: int = 2) -> DataFrame:
+    """Customers who bought on at least ``min_days`` distinct calendar days: number of purchase
+    days, first and last purchase, and the average number of days between purchase days.
+
+    Distinct days per customer are counted as a two-level aggregate keyed by (customer, day),
+    so the guest account's rows are spread over many tasks.
+    """
+    dated = tx.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    per_customer = dated.groupBy("customer_id").agg(
+        F.count_distinct(F.to_date("transaction_date")).alias("purchase_days"),
+        F.min("transaction_date").alias("first_purchase"),
+        F.max("transaction_date").alias("last_purchase"),
+    )
+    span = F.datediff(F.to_date("last_purchase"), F.to_date("first_purchase"))
+    return (
+        per_customer.filter(F.col("purchase_days") >= F.lit(int(min_days)))
+        .withColumn(
+            "avg_days_between",
+            F.when(F.col("purchase_days") > 1, span / (F.col("purchase_days") - 1)),
+        )
+        .orderBy(F.col("purchase_days").desc(), "customer_id")
+    )
