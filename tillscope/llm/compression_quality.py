@@ -50,17 +50,20 @@ def size_features(text: str | None, dictionaries: tuple[bytes, bytes]) -> list[f
     return [10 * (bad - good) / length, 10 * (bad - good) / (good + bad), min(ratio, 1.0), min(ratio, 1.0) ** 2]
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> np.ndarray:
-    """Newton fit of a logistic regression; the last weight is the intercept."""
-    x = np.column_stack([x, np.ones(len(x))])
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 100) -> np.ndarray:
+    """Newton fit of a logistic regression on scaled columns; the last weight is the intercept."""
+    middle, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
+    x = np.column_stack([(x - middle) / scale, np.ones(len(x))])
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - y) + ridge * w
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), slope)
-        w -= np.clip(step, -5, 5)
+        w -= step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-8:
             break
+    w[:-1] /= scale
+    w[-1] -= w[:-1] @ middle
     return w
 
 
