@@ -67,8 +67,8 @@ def _rate(prices: np.ndarray, max_rate: float) -> Column:
 def fit_prices(scored: DataFrame, weights: np.ndarray, max_rate: float, steps: int = 12) -> np.ndarray:
     """Prices at which the expected tokens per domain match ``weights``.
 
-    The total is the largest that every wanted domain can supply at ``max_rate`` (or all tokens, if
-    that is less).  A step moves against the gap, scaled by the curvature of the documents whose
+    The total is what the domain with the largest weight can supply at ``max_rate``, at most all
+    tokens; a scarcer domain gives what it has and does not hold back the others.  A step moves against the gap, scaled by the curvature of the documents whose
     rate is between its bounds.
     """
     count = len(weights)
@@ -79,8 +79,9 @@ def fit_prices(scored: DataFrame, weights: np.ndarray, max_rate: float, steps: i
     supply = np.array([v or 0.0 for v in scored.agg(*sums(F.lit(1.0), F.lit(True))).first()][:count])
     if not supply.sum():
         return np.zeros(count)
-    wanted = weights > 0
-    target = weights * min((max_rate * supply[wanted] / weights[wanted]).min(), supply.sum())
+    main = weights.argmax()
+    total = min(max_rate * supply[main] / weights[main], supply.sum()) or supply.sum()
+    target = np.minimum(weights * total, max_rate * supply)
     prices = np.zeros(count)
     best, best_gap = prices, np.inf
     for _ in range(steps):
@@ -92,7 +93,7 @@ def fit_prices(scored: DataFrame, weights: np.ndarray, max_rate: float, steps: i
             best, best_gap = prices, size
         if size < 1e-3:
             break
-        curvature = found[count:].reshape(count, count) + np.diag(supply) * 0.02
+        curvature = found[count:].reshape(count, count) + np.diag(supply + 1) * 0.02
         prices = prices + np.clip(np.linalg.solve(curvature, gap), -1, 1)
     return best
 
