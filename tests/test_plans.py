@@ -9,7 +9,7 @@ from tillscope.jobs import cleaning, fraud, ranking, sales
 
 LAZY_MODULES = (cleaning, fraud, ranking, sales)
 # Jobs that write a store while they are built are covered by their own tests.
-WRITING = {"rejected_transactions", "low_stock_alerts", "cached_tables"}
+WRITING = {"rejected_transactions", "low_stock_alerts"}
 
 LAZY_JOBS = [
     pytest.param(m, n, id=n[len("run_"):])

@@ -279,28 +279,3 @@ ORDER BY transaction_id, customer_id NULLS FIRST, product_id NULLS FIRST, quanti
          region NULLS FIRST, received_at NULLS FIRST
 LIMIT 10
 """
-
-
-def run_repartition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions hash-partitioned on customer id, listed per non-empty partition."""
-    from tillscope.sources import files
-
-    tx = T.transactions(spark, data_dir)
-    return files.partition_stats(files.repartition_by_key(tx, "customer_id", 16))
-
-
-def run_cached_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pin the three inputs in memory (spilling to disk) and report their cache state and
-    row counts."""
-    from tillscope.sources import files
-
-    frames = {n: T.read_table(spark, data_dir, n) for n in ("transactions", "products", "customers")}
-    return files.cache_report(files.cache_tables(frames))
-
-
-CACHED_TABLES_SQL = """
-SELECT 'transactions' AS table_name, TRUE AS is_cached, 'Disk Memory Serialized 1x Replicated' AS storage_level,
-       COUNT(*) AS row_count FROM transactions
-UNION ALL SELECT 'products', TRUE, 'Disk Memory Serialized 1x Replicated', COUNT(*) FROM products
-UNION ALL SELECT 'customers', TRUE, 'Disk Memory Serialized 1x Replicated', COUNT(*) FROM customers
-"""

@@ -251,6 +251,18 @@ SALES_REPORTS_SEARCH_SQL = (
 )
 
 
+def run_sales_reports_search_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sales reports of one category in the last two months of 2024, newest first."""
+    reports = _sales_reports(spark, data_dir)
+    return history.sales_reports_search(reports, category="Computing", start="2024-11-01", end="2024-12-31")
+
+
+SALES_REPORTS_SEARCH_BY_CATEGORY_SQL = (
+    "WITH r AS (" + SALES_REPORTS_STORE_SQL + ") SELECT * FROM r WHERE category = 'Computing' "
+    "AND report_date BETWEEN DATE '2024-11-01' AND DATE '2024-12-31' ORDER BY report_date DESC, region NULLS FIRST"
+)
+
+
 def run_sales_reports_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stored sales reports with the highest sales."""
     return history.sales_reports_top(_sales_reports(spark, data_dir), 10)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.sources.schemas import TRANSACTION_COLUMNS
 
 KEY_FIELDS = ("transaction_id", "customer_id", "product_id", "amount")
 
@@ -64,10 +63,9 @@ def clean_strict(tx: DataFrame) -> DataFrame:
 def rejected_transactions(tx: DataFrame) -> DataFrame:
     """Every row the standard cleaning removes, with the first rule it failed.
 
-    Together with ``clean_transactions`` this partitions the input as a multiset.  Rows that
-    pass the rules but lose de-duplication are the valid rows minus one copy of each kept row
-    (``exceptAll``): an aggregation keyed by whole rows, combined map-side, so even an id with
-    a very large number of copies is never numbered in a single task.
+    Together with ``clean_transactions`` this partitions the input as a multiset.  One pass numbers
+    the valid copies of every id in the order that cleaning keeps the first of; rows that already
+    failed a rule are spread by their content, so a frequent or null id gathers nowhere.
     """
     missing, bad_amount, bad_quantity = _standard_checks(tx)
     first_reason = (
@@ -76,11 +74,15 @@ def rejected_transactions(tx: DataFrame) -> DataFrame:
         .when(bad_quantity, F.lit(REASON_QUANTITY))
     )
     scored = tx.withColumn("reason", first_reason)
-    valid = scored.filter(F.col("reason").isNull()).drop("reason")
-    duplicates = valid.exceptAll(keep_first_per_id(valid)).withColumn(
-        "reason", F.lit(REASON_DUPLICATE)
+    failed = F.col("reason").isNotNull()
+    group = [F.when(~failed, F.col("transaction_id")), F.when(failed, F.xxhash64(*tx.columns))]
+    copies = Window.partitionBy(*group).orderBy(*_survivor_order(tx.columns))
+    return (
+        scored.withColumn("_copy", F.row_number().over(copies))
+        .filter(failed | (F.col("_copy") > 1))
+        .withColumn("reason", F.coalesce("reason", F.lit(REASON_DUPLICATE)))
+        .drop("_copy")
     )
-    return scored.filter(F.col("reason").isNotNull()).unionByName(duplicates)
 
 
 def fill_missing(tx: DataFrame) -> DataFrame:
@@ -97,19 +99,24 @@ def fill_missing(tx: DataFrame) -> DataFrame:
 def cleaning_summary(tx: DataFrame, clean: DataFrame | None = None, sample: int = 10) -> DataFrame:
     """One row: original, clean and removed counts and up to ``sample`` clean ids.
 
-    Both counts come out of one plan; the id sample is bounded by ``sample``.
+    Standard cleaning keeps one row per valid id, so without ``clean`` both counts are one
+    aggregate of ``tx``; the id sample is bounded by ``sample``.
     """
-    clean = clean_transactions(tx) if clean is None else clean
-    original = tx.agg(F.count(F.lit(1)).alias("original_count"))
-    kept = clean.agg(F.count(F.lit(1)).alias("clean_count"))
+    if clean is None:
+        missing, bad_amount, bad_quantity = _standard_checks(tx)
+        valid = F.when(~missing & ~bad_amount & ~bad_quantity, F.col("transaction_id"))
+        counts = tx.agg(F.count(F.lit(1)).alias("original_count"), F.count_distinct(valid).alias("clean_count"))
+        clean = tx.select(valid.alias("transaction_id")).filter("transaction_id is not null").distinct()
+    else:
+        kept = clean.agg(F.count(F.lit(1)).alias("clean_count"))
+        counts = tx.agg(F.count(F.lit(1)).alias("original_count")).crossJoin(kept)
     # A top-k of at most ``sample`` ids, then one tiny aggregate: never an unbounded list.
     ids = clean.select("transaction_id").orderBy("transaction_id").limit(sample).agg(
         F.sort_array(F.collect_list("transaction_id")).alias("sample_ids")
     )
-    # All three inputs are single-row aggregates, so these cross joins pair exactly one row.
+    # Both inputs are single rows.
     return (
-        original.crossJoin(kept)
-        .crossJoin(ids)
+        counts.crossJoin(ids)
         .select(
             "original_count",
             "clean_count",
@@ -118,6 +125,3 @@ def cleaning_summary(tx: DataFrame, clean: DataFrame | None = None, sample: int
         )
     )
 
-
-def transaction_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TRANSACTION_COLUMNS)

@@ -299,10 +299,6 @@ def customer_profile(tx: DataFrame, customers: DataFrame, k: float = DEFAULT_K)
     )
 
 
-def transaction_part(df: DataFrame) -> DataFrame:
-    return df.select(*TRANSACTION_COLUMNS)
-
-
 RETRY_SUFFIX = "-R"
 
 
@@ -326,7 +322,9 @@ def retry_chains(tx: DataFrame) -> DataFrame:
         "amount",
         F.col("transaction_date").alias("retry_date"),
     )
-    earliest = F.struct(F.col("transaction_date").isNull(), F.col("transaction_date"))
+    earliest = F.struct(
+        F.col("transaction_date").isNull(), "transaction_date", "customer_id", "product_id", "amount"
+    )
     originals = (
         tx.filter(~is_retry)
         .groupBy(F.col("transaction_id").alias("original_id"))
@@ -337,6 +335,7 @@ def retry_chains(tx: DataFrame) -> DataFrame:
                     F.col("customer_id").alias("original_customer"),
                     F.col("product_id").alias("original_product"),
                     F.col("amount").alias("original_amount"),
+                    F.lit(True).alias("_found"),
                 ),
                 earliest,
             ).alias("_o")
@@ -360,7 +359,7 @@ def retry_chains(tx: DataFrame) -> DataFrame:
         "original_date",
         "original_amount",
         minutes.alias("minutes_after"),
-        F.when(F.col("original_customer").isNull() & F.col("original_date").isNull(), F.lit(None))
+        F.when(F.col("_found").isNull(), F.lit(None))
         .otherwise(same)
         .cast("boolean")
         .alias("same_charge"),
@@ -375,13 +374,14 @@ def refund_rate_by_product(tx: DataFrame, products: DataFrame) -> DataFrame:
     and refunded amount, highest share first."""
     refunds = F.col("amount") < 0
     return (
-        tx.join(products.select("product_id", "product_name", "category"), on="product_id")
-        .groupBy("product_id", "product_name", "category")
+        tx.groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(refunds).alias("refund_rows"),
             F.coalesce(-F.sum(F.when(refunds, F.col("amount"))), F.lit(0.0)).alias("refunded_amount"),
         )
+        .join(products.groupBy("product_id", "product_name", "category").agg(F.count(F.lit(1)).alias("_copies")), "product_id")
+        .withColumns({c: F.col(c) * F.col("_copies") for c in ("rows", "refund_rows", "refunded_amount")})
         .withColumn("refund_pct", F.col("refund_rows") * F.lit(100.0) / F.col("rows"))
         .select("product_id", "product_name", "category", "rows", "refund_rows", "refund_pct", "refunded_amount")
         .orderBy(

@@ -9,7 +9,7 @@ forces a broadcast without first checking the dimension's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.sources.schemas import TRANSACTION_COLUMNS
@@ -28,6 +28,30 @@ def join_products(tx: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def product_sales(tx: DataFrame, products: DataFrame, *attributes: str, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Sales measures of every known, sold product, one row per id and catalog ``attributes``.
+
+    Sales are summed per product id before the join, so a hot product is one row when it meets the
+    catalog, and catalog rows that share an id have exactly the same totals.  A catalog row that is
+    listed several times counts its sales that often.  ``extra`` are further aggregates per id,
+    taken over as they are.
+    """
+    sold = tx.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("amount").alias("total_sales"),
+        F.count("amount").alias("amount_count"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.count("transaction_id").alias("transaction_count"),
+        *extra,
+    )
+    catalog = products.groupBy("product_id", *attributes).agg(F.count(F.lit(1)).alias("_copies"))
+    measures = ("total_sales", "amount_count", "total_quantity", "transaction_count")
+    return (
+        sold.join(catalog, "product_id")
+        .withColumns({m: F.col(m) * F.col("_copies") for m in measures})
+        .drop("_copies")
+    )
+
+
 def left_join_products(tx: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale with product name, category and price (null when unknown); no stock."""
     return tx.join(

@@ -16,8 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.money import money_total
-from tillscope.operators.joins import join_products
+from tillscope.operators.joins import product_sales
 from tillscope.sources.tables import shared_folder
 
 _PARTITION_BITS = 33  # monotonically_increasing_id() puts the partition index above bit 33
@@ -83,12 +82,8 @@ def top_products(tx: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
         F.col("category").asc_nulls_first(),
     ]
     top = (
-        join_products(tx, products)
-        .groupBy("product_id", "product_name", "category")
-        .agg(
-            money_total("amount").alias("total_sales"),
-            F.sum("quantity").cast("bigint").alias("quantity"),
-        )
+        product_sales(tx, products, "product_name", "category")
+        .select("product_id", "product_name", "category", "total_sales", F.col("total_quantity").alias("quantity"))
         .orderBy(*order)
         .limit(int(n))
     )
@@ -99,7 +94,7 @@ def top_products(tx: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _top_value_per_day(rows: DataFrame, key: str, out: str) -> DataFrame:
-    counts = rows.groupBy("report_date", key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.groupBy("report_date", key).agg(F.sum("_rows").alias("_n"))
     w = Window.partitionBy("report_date").orderBy(F.col("_n").desc(), F.col(key).asc_nulls_first())
     return (
         counts.withColumn("_r", F.row_number().over(w))
@@ -111,13 +106,14 @@ def _top_value_per_day(rows: DataFrame, key: str, out: str) -> DataFrame:
 def daily_top_sellers(tx: DataFrame, products: DataFrame) -> DataFrame:
     """Per day, the category and the product name with the most joined sale rows.
 
-    Ties go to the smallest value with null first; a winning null is reported as 'N/A'.  Rows
-    are counted per (day, label) before ranking, so each window holds one row per label.
+    Ties go to the smallest value with null first; a winning null is reported as 'N/A'.  Sales
+    are counted once per day and product; both winners come from those counts.
     """
     rows = (
-        join_products(tx, products)
-        .filter(F.col("transaction_date").isNotNull())
-        .select(F.to_date("transaction_date").alias("report_date"), "category", "product_name")
+        tx.filter(F.col("transaction_date").isNotNull())
+        .groupBy(F.to_date("transaction_date").alias("report_date"), "product_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .join(products.select("product_id", "category", "product_name"), "product_id")
     )
     cats = _top_value_per_day(rows, "category", "top_category")
     names = _top_value_per_day(rows, "product_name", "top_product")
@@ -133,11 +129,7 @@ def top_products_per_category(
     """The top n products by revenue within each category, with a chosen tie rule."""
     if method not in RANK_METHODS:
         raise ValueError(f"method must be one of {sorted(RANK_METHODS)}")
-    per_product = (
-        join_products(tx, products)
-        .groupBy("category", "product_id", "product_name")
-        .agg(money_total("amount").alias("total_sales"))
-    )
+    per_product = product_sales(tx, products, "product_name", "category")
     order = [F.col("total_sales").desc()]
     if method == "row_number":
         order += [F.col("product_id").asc(), F.col("product_name").asc_nulls_first()]

@@ -7,7 +7,6 @@ the dates are left-joined to both so a day without sales still gets a row of zer
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +54,11 @@ def daily_report(
     store keeps over the whole table (the same value on every row).
     """
     wanted = dates.select("report_date").distinct()
+    alerts = stored_alert_count(tx, k) if alert_count is None else alert_count
+    # The first and last requested day are literals, so the scan skips everything outside them.
+    first, last = wanted.agg(F.min("report_date"), F.max("report_date")).first()
+    if first is not None:
+        tx = tx.filter(F.col("transaction_date").between(L.ts(f"{first} 00:00:00"), L.ts(f"{last} 23:59:59.999999")))
     day = F.to_date("transaction_date")
     dated = tx.filter(F.col("transaction_date").isNotNull()).withColumn("report_date", day)
     # Only rows on requested days reach the aggregates (a semi join on the small date list).
@@ -67,7 +71,6 @@ def daily_report(
         F.lit(True).alias("_has_rows"),
     )
     winners = daily_top_sellers(day_rows.drop("report_date"), products)
-    alerts = stored_alert_count(tx, k) if alert_count is None else alert_count
     return (
         wanted.join(measures, on="report_date", how="left")
         .join(winners, on="report_date", how="left")
@@ -89,6 +92,3 @@ def daily_report(
         .orderBy("report_date")
     )
 
-
-def dates_between(start: dt.date, end: dt.date) -> list[dt.date]:
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]

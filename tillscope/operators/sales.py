@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions import literals as L
-from tillscope.functions.money import money_total
 from tillscope.operators.filters import filter_date_range, filter_day
-from tillscope.operators.joins import join_products
+from tillscope.operators.joins import product_sales
 
 
 def _count_ids() -> Column:
@@ -31,13 +30,13 @@ def _distinct_customers() -> Column:
 def sales_by_category(tx: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, units, average ticket and transaction count per category of known products."""
     return (
-        join_products(tx, products)
+        product_sales(tx, products, "category")
         .groupBy("category")
         .agg(
-            F.sum("amount").alias("total_sales"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.avg("amount").alias("avg_amount"),
-            _count_ids().alias("transaction_count"),
+            F.sum("total_sales").alias("total_sales"),
+            F.sum("total_quantity").alias("total_quantity"),
+            F.try_divide(F.sum("total_sales"), F.sum("amount_count")).alias("avg_amount"),
+            F.sum("transaction_count").alias("transaction_count"),
         )
         .orderBy(F.col("total_sales").desc(), F.col("category").asc_nulls_first())
     )
@@ -143,17 +142,10 @@ def product_analytics(tx: DataFrame, products: DataFrame, product_id: str) -> Da
 
 def products_by_category(tx: DataFrame, products: DataFrame, category: str) -> DataFrame:
     """Per product of one category (exact label): sales of known, sold products, best first."""
-    cat = products.filter(F.col("category") == F.lit(category)).select(
-        "product_id", "product_name", "category", "price"
-    )
+    listed = products.filter(F.col("category") == F.lit(category))
     return (
-        tx.join(cat, on="product_id", how="inner")
-        .groupBy("product_id", "product_name", "category", "price")
-        .agg(
-            money_total("amount").alias("total_sales"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            _count_ids().alias("transaction_count"),
-        )
+        product_sales(tx, listed, "product_name", "category", "price")
+        .select("product_id", "product_name", "category", "price", "total_sales", "total_quantity", "transaction_count")
         .orderBy(
             F.col("total_sales").desc(),
             F.col("product_id").asc(),

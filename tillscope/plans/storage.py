@@ -70,6 +70,11 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None
     )
 
 
+def overwrite_slice(df: DataFrame, path: str, column: str, value) -> None:
+    """Replace the one partition ``column=value`` by ``df``, also when ``df`` has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def append(df: DataFrame, path: str, *partition_cols: str) -> None:
     writer = df.write.mode("append")
     if partition_cols:

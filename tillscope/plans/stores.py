@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tillscope.functions import literals as L
-from tillscope.functions.money import money_total
 from tillscope.operators import cleaning, fraud, ranking, reports, sales
-from tillscope.operators.joins import join_products
+from tillscope.operators.joins import join_products, product_sales
 from tillscope.plans.storage import (
     append,
     overwrite_partitions,
+    overwrite_slice,
+    read_partitions,
     read_store,
     row_fingerprint,
     spread_by,
@@ -53,9 +54,13 @@ def store_daily_reports(
     as_of: L.TimeLike,
     path: str,
     k: float = fraud.DEFAULT_K,
+    alert_count: DataFrame | None = None,
 ) -> DataFrame:
     """Compute and store the daily report of every requested date that has none yet.
 
+    ``alert_count`` (one row, ``fraud_alerts_count``) takes the number of alerts from the alert
+    store, see :func:`stored_alert_total`; without it the whole table is screened for it.
+
     ``dates`` has a ``report_date`` column.  Dates already stored keep their row unchanged
     (first ``generated_at`` included); the others are computed by ``daily_report`` and appended,
     partitioned by month.  Returns the stored rows of all requested dates.
@@ -64,7 +69,7 @@ def store_daily_reports(
     wanted = dates.select("report_date").distinct()
     stored = read_daily_reports(spark, path)
     missing = wanted.join(stored.select("report_date"), on="report_date", how="left_anti")
-    fresh = reports.daily_report(tx, products, missing, k=k).withColumn(
+    fresh = reports.daily_report(tx, products, missing, alert_count, k=k).withColumn(
         "generated_at", L.ts(as_of)
     )
     append(
@@ -88,6 +93,11 @@ def read_alerts(spark, path: str) -> DataFrame:
     return read_store(spark, path, S.FRAUD_ALERTS)
 
 
+def stored_alert_total(spark, path: str) -> DataFrame:
+    """The number of stored alerts as the one-row input of a daily report."""
+    return read_alerts(spark, path).agg(F.count(F.lit(1)).alias("fraud_alerts_count"))
+
+
 def flagged_alerts(tx: DataFrame, as_of: L.TimeLike, k: float = fraud.DEFAULT_K) -> DataFrame:
     """One alert row per distinct flagged transaction row, keyed by a fingerprint of the row."""
     flagged = fraud.suspicious_transactions(tx, k, ordered=False)
@@ -189,10 +199,17 @@ def store_sales_reports(
     tx: DataFrame, products: DataFrame, as_of: L.TimeLike, path: str
 ) -> DataFrame:
     """Write the sales reports partitioned by ``report_date``, replacing only the dates this run
-    recomputes.  Returns the whole store read back."""
+    recomputes; a date of ``tx`` that has no known sale left loses its stored rows.  Returns the
+    whole store read back."""
     rows = sales_report_rows(tx, products, as_of)
+    before = read_sales_reports(tx.sparkSession, path).select("report_date").distinct()
+    covered = tx.select(F.to_date("transaction_date").alias("report_date")).distinct()
+    emptied = before.join(covered, "report_date").join(rows, "report_date", "left_anti")
+    emptied = [r.report_date for r in emptied.collect()]  # at most one row per calendar day
     # Aggregated rows are few per date: one file per date, many dates written in parallel.
     overwrite_partitions(spread_by(rows, "report_date"), path, "report_date")
+    for date in emptied:
+        overwrite_slice(rows.limit(0), path, "report_date", date)
     return read_sales_reports(tx.sparkSession, path)
 
 
@@ -211,17 +228,16 @@ def performance_rows(tx: DataFrame, products: DataFrame, as_of: L.TimeLike) -> D
     Both ranks are exact row numbers computed in parallel by ``distributed_row_number``, so a
     catalog of any size is never ranked in a single task.
     """
-    per_product = (
-        join_products(tx, products)
-        .groupBy("product_id", "product_name", "category")
-        .agg(
-            # Exact total: equal sales rank as a tie, broken by the key columns.
-            money_total("amount").alias("total_revenue"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.count("transaction_id").alias("transaction_count"),
-            F.avg("amount").alias("avg_ticket"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-        )
+    customers = F.count_distinct("customer_id").alias("unique_customers")
+    per_product = product_sales(tx, products, "product_name", "category", extra=(customers,)).select(
+        "product_id",
+        "product_name",
+        "category",
+        F.col("total_sales").alias("total_revenue"),
+        "total_quantity",
+        "transaction_count",
+        F.try_divide("total_sales", "amount_count").alias("avg_ticket"),
+        "unique_customers",
     )
     order = [
         F.col("total_revenue").desc_nulls_last(),
@@ -265,10 +281,10 @@ def store_low_stock_alerts(
     """Store the low-stock alerts of ``day`` (replacing that day's earlier alerts) and return
     them read back."""
     d = L.iso_date(day)
-    rows = sales.low_stock_alerts(tx, products, day, threshold).withColumn("alert_day", F.lit(d))
-    overwrite_partitions(rows, path, "alert_day")
-    spark = tx.sparkSession
-    stored = spark.read.parquet(path).filter(F.col("alert_day") == F.lit(d))
+    rows = sales.low_stock_alerts(tx, products, day, threshold)
+    schema = with_fields(rows.schema, StructField("alert_day", StringType()))
+    overwrite_slice(rows.withColumn("alert_day", F.lit(d)), path, "alert_day", d)
+    stored = read_partitions(tx.sparkSession, path, schema, "alert_day", [d])
     return stored.select("product_id", "product_name", "category", "stock", "units_sold").orderBy(
         "stock", "product_id", F.col("product_name").asc_nulls_first(), F.col("category").asc_nulls_first()
     )
@@ -278,14 +294,8 @@ def quarantine_rejected(tx: DataFrame, path: str, batch_id: str) -> DataFrame:
     """Write the rows standard cleaning rejects, with their reason, as quarantine batch
     ``batch_id`` (a rerun replaces the batch) and return that batch read back."""
     rows = cleaning.rejected_transactions(tx).withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(rows, path, "batch_id")
-    spark = tx.sparkSession
+    overwrite_slice(rows, path, "batch_id", batch_id)
     schema = with_fields(
         S.TRANSACTIONS, StructField("reason", StringType()), StructField("batch_id", StringType())
     )
-    return (
-        spark.read.schema(schema)
-        .parquet(path)
-        .filter(F.col("batch_id") == F.lit(batch_id))
-        .drop("batch_id")
-    )
+    return read_partitions(tx.sparkSession, path, schema, "batch_id", [batch_id]).drop("batch_id")

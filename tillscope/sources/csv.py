@@ -15,7 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+from tillscope.sources.tables import work_folder
 
 CORRUPT = "_corrupt_record"
 
@@ -68,33 +70,44 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, infer_schema: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    timestamp_format: str | None = None,
+    absent: tuple[str, ...] = (),
+    infer_schema: bool = False,
 ) -> CsvRead:
     """Read header CSV with ``schema``; rows whose fields do not parse go to ``rejected``.
 
+    Every record is parsed once with all its columns and stored as Parquet in the shared folder.
+    A query over a few columns of the result therefore never brings a rejected record back, as it
+    would on the CSV files, where Spark parses only the selected columns.  ``timestamp_format``
+    replaces the default of microseconds after a ``T``; ``absent`` names columns of ``schema`` that
+    the files do not have, which become null.
+
     ``infer_schema=True`` ignores ``schema`` and lets Spark guess the types (opt-in only: it
     costs an extra pass over the data and the guessed types can change from file to file).
     """
+    options = READ_OPTIONS | ({"timestampNTZFormat": timestamp_format} if timestamp_format else {})
     if infer_schema:
-        raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
+        raw = spark.read.options(**options).option("inferSchema", "true").csv(path)
         return CsvRead(raw, spark.createDataFrame([], "raw_line string"))
-    with_corrupt = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
-    raw = spark.read.options(**READ_OPTIONS).schema(with_corrupt).csv(path)
-    good = raw.filter(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
-    # The parsed fields come along: Spark refuses a query that reads only the corrupt column.
-    bad = raw.filter(F.col(CORRUPT).isNotNull()).select(
-        F.col(CORRUPT).alias("raw_line"), *schema.fieldNames()
+    present = [f for f in schema.fields if f.name not in absent]
+    record = StructType([*present, StructField(CORRUPT, StringType(), True)])
+    parsed = spark.read.options(**options).schema(record).csv(path)
+    folder = work_folder(spark, "csv")
+    parsed.withColumn("rejected", F.col(CORRUPT).isNotNull()).write.partitionBy("rejected").parquet(folder)
+    stored = spark.read.schema(StructType([*record.fields, StructField("rejected", BooleanType())])).parquet(folder)
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) if f.name in absent else F.col(f.name) for f in schema.fields]
+    return CsvRead(
+        stored.filter(~F.col("rejected")).select(*columns),
+        stored.filter("rejected").select(F.col(CORRUPT).alias("raw_line"), *columns),
     )
-    return CsvRead(good, bad)
 
 
-def ingest_csv(spark: SparkSession, path: str, schema: StructType, rejects_path: str) -> CsvRead:
-    """Read header CSV with ``schema`` and set the unparsable records aside in Parquet.
-
-    The rejected records (raw text plus whatever fields did parse) are appended to
-    ``rejects_path``; the returned ``rejected`` frame reads them back from there, so it can be
-    counted or filtered freely.  The parsed rows stay lazy.
-    """
-    parsed = read_csv(spark, path, schema)
+def ingest_csv(spark: SparkSession, path: str, schema: StructType, rejects_path: str, **options) -> CsvRead:
+    """As :func:`read_csv`, and append the rejected records (raw text plus whatever fields did
+    parse) to the table at ``rejects_path``, which ``rejected`` then reads."""
+    parsed = read_csv(spark, path, schema, **options)
     parsed.rejected.write.mode("append").parquet(rejects_path)
-    return CsvRead(parsed.rows, spark.read.parquet(rejects_path))
+    return CsvRead(parsed.rows, spark.read.schema(parsed.rejected.schema).parquet(rejects_path))
