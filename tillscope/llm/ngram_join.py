@@ -12,8 +12,10 @@ columns, without ever forming the rows of pairs that cannot reach the threshold:
 3. Documents that share a block are compared.  A parity bitmap of each set bounds the overlap from
    above; pairs whose bound is too small are discarded, the rest are counted exactly.
 4. First every document of a block is compared with two others only.  That joins groups of
-   near copies into components, and pairs inside a component need no comparison.  Then all pairs
-   of a block that still lie in different components are compared, in tiles of bounded size.
+   near copies into components, and pairs inside a component need no comparison.  Then every
+   document is compared with the closest one of another component in its blocks, which joins most
+   of what is left.  At last all pairs of a block that still lie in different components are
+   compared.  Large blocks are split into tiles of bounded size.
 
 The components equal those of the full join: every pair over the threshold is either counted or
 already connected.
@@ -89,7 +91,7 @@ def shingle_sets(docs: DataFrame, shingle: int, with_members: bool) -> DataFrame
     """``(id, size, key, parity)`` of every text's set, or ``(key, members)`` of the sets."""
 
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.sliced(batches):
             sets = _sets(batch, shingle)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -102,7 +104,7 @@ def shingle_sets(docs: DataFrame, shingle: int, with_members: bool) -> DataFrame
             )
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.sliced(batches):
             sets = [s for s in _sets(batch, shingle) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
@@ -121,7 +123,7 @@ def shared_blocks(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # of this task: copies of a text sign once
-        for batch in batches:
+        for batch in tables.sliced(batches):
             blocks, keys = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for members in _sets(batch, shingle):
                 if len(members) and (key := _set_key(members)) not in seen:
@@ -174,7 +176,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle: int, p
     sets = tables.stored(sets.dropDuplicates(["key"]), "sets")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.sliced(batches):
             reach = []
             for x, y in zip(batch["members_a"], batch["members_b"], strict=True):
                 p, q = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
@@ -188,8 +190,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle: int, p
     return pairs.join(left, "a").join(right, "b").mapInArrow(count, "a long, b long")
 
 
-def _across(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of different components that share a block and pass the bounds."""
+def _across(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that share a block and pass the bounds; with
+    ``closest`` only the most promising one of every row."""
     place = nodes.join(labels, nodes.key == labels.node, "left").select(
         "key", "size", "parity", F.coalesce("component", "key").alias("component")
     )
@@ -219,7 +222,8 @@ def _across(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int
                     at = np.flatnonzero(fits)
                     if len(at):
                         apart = np.bitwise_count(folded[k + 1 + at] ^ folded[k]).sum(axis=1, dtype=np.int64)
-                        at = at[apart <= _apart(size[rest[at]], size[row], percent)]
+                        fits = apart <= _apart(size[rest[at]], size[row], percent)
+                        at = at[fits][[apart[fits].argmin()]] if closest and fits.any() else at[fits]
                         pairs.extend((key[row], key[x]) for x in rest[at] if _differ_at_least(parity[row], parity[x]) <= _apart(size[x], size[row], percent))
                 if pairs:
                     found = np.sort(np.array(pairs, np.int64), axis=1)
@@ -259,9 +263,13 @@ def similar_documents(
     links = tables.stored(_linked(near, docs, nodes, shingle, percent), "links")
     labels = tables.components(links)
 
-    rest = tables.stored(_across(shared, nodes, labels, percent).join(near, ["a", "b"], "left_anti"), "pairs")
-    if rest.limit(1).count():
-        labels = tables.components(links.union(_linked(rest, docs, nodes, shingle, percent)))
+    for closest in (True, False):
+        rest = _across(shared, nodes, labels, percent, closest).join(near, ["a", "b"], "left_anti")
+        rest = tables.stored(rest, "pairs")
+        if rest.limit(1).count():
+            found = tables.stored(_linked(rest, docs, nodes, shingle, percent), "links")
+            links, near = links.union(found), near.union(rest)
+            labels = tables.components(links) if found.limit(1).count() else labels
 
     placed = nodes.join(labels, nodes.key == labels.node, "left").select(
         "key", "id", "copies", F.coalesce("component", "key").alias("component"), F.col("component").isNotNull().alias("linked")

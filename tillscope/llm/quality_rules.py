@@ -43,7 +43,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     kept = [c for c in docs.columns if c != "text"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.sliced(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
             rows = []
             for text, words in zip(texts, word_prints(texts), strict=True):

@@ -90,6 +90,13 @@ def tiled(members: DataFrame, keys: Sequence[str], member: str, size: int = 1024
     )
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, so that what is derived from their texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """Groups of equal ``keys`` from sorted batches, joined where a batch ends inside a group.
 
