@@ -74,7 +74,7 @@ def _features(docs: DataFrame, dictionaries: tuple[bytes, bytes], kept: list[str
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(rows, pa.list_(pa.float64()))], [*kept, "features"])
 
     types = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept]
-    return docs.mapInArrow(measure, ", ".join([*types, "features array<double>"]))
+    return tables.map_texts(docs, measure, ", ".join([*types, "features array<double>"]))
 
 
 def compression_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, threshold: float = 0.3) -> DataFrame:

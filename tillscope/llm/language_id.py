@@ -168,7 +168,7 @@ def predict_language(docs: DataFrame, references: dict[str, str], kept: list[str
             yield pa.RecordBatch.from_arrays(columns, [*kept, "lang_pred", "score"])
 
     types = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
-    return docs.mapInArrow(run, ", ".join([*types, "lang_pred string, score double"]))
+    return tables.map_texts(docs, run, ", ".join([*types, "lang_pred string, score double"]))
 
 
 def identify_language(docs: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:

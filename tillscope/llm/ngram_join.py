@@ -112,9 +112,9 @@ def shingle_sets(docs: DataFrame, shingle: int, with_members: bool) -> DataFrame
             )
 
     if with_members:
-        return docs.mapInArrow(members, "key long, members binary")
+        return tables.map_texts(docs, members, "key long, members binary")
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(summary, f"id {id_type}, size long, key long, parity binary")
+    return tables.map_texts(docs, summary, f"id {id_type}, size long, key long, parity binary")
 
 
 def shared_blocks(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -135,7 +135,7 @@ def shared_blocks(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             )
 
     order = Window.partitionBy("block").orderBy("key")
-    signed = docs.select("text").mapInArrow(sign, "block long, key long")
+    signed = tables.map_texts(docs.select("text"), sign, "block long, key long")
     met = signed.select("block", "key", F.first("key").over(order).alias("hub"), F.lead("key").over(order).alias("next"))
     last_copy = F.col("next").isNull() | (F.col("next") != F.col("key"))
     return met.filter(last_copy & (F.col("next").isNotNull() | (F.col("key") != F.col("hub"))))
@@ -187,7 +187,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle: int, p
 
     left = sets.select(F.col("key").alias("a"), F.col("members").alias("members_a"))
     right = sets.select(F.col("key").alias("b"), F.col("members").alias("members_b"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(count, "a long, b long")
+    return tables.map_texts(pairs.join(left, "a").join(right, "b"), count, "a long, b long")
 
 
 def _across(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int, closest: bool) -> DataFrame:
@@ -230,7 +230,7 @@ def _across(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int
                     yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
     tiles = tables.tiled(members, ["block"], "key").repartition(*keys).sortWithinPartitions(*keys)
-    return tiles.mapInArrow(compare, "a long, b long").distinct()
+    return tables.map_texts(tiles, compare, "a long, b long").distinct()
 
 
 def similar_documents(

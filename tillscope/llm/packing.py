@@ -196,7 +196,7 @@ def pack_documents(
         if tokens:
             yield sequences(ids, tokens, next_id)[0]
 
-    return docs.mapInArrow(run, PIECES.format(id=id_type)).withColumnRenamed("doc_id", id_col)
+    return tables.map_texts(docs, run, PIECES.format(id=id_type)).withColumnRenamed("doc_id", id_col)
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *(pa.array(c) for c in counts.T.copy())], [*kept, *COUNTS])
 
     types = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
-    return docs.mapInArrow(count, ", ".join([*types, *(f"{c} long" for c in COUNTS)]))
+    return tables.map_texts(docs, count, ", ".join([*types, *(f"{c} long" for c in COUNTS)]))
 
 
 def binomial_tail(k: int, n: int, rate: float) -> float:

@@ -155,7 +155,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, digests, pa.array(map(_joined, found), pa.string())], names)
 
     schema = f"doc_id {id_type}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return tables.map_texts(docs.select("doc_id", "text"), run, schema)
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
             clean = pa.array([t and masked(t, find_secrets(t)) for t in texts], batch.schema.field("text").type)
             yield batch.set_column(place, "text", clean)
 
-    return docs.mapInArrow(run, docs.schema)
+    return tables.map_texts(docs, run, docs.schema)
 
 
 def run_scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:

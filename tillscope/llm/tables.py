@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillscope.sources.tables import work_folder
 
+BATCH_ROWS = 1_000
 BROADCAST_ROWS = 4_000_000  # ids of at most this many rows (32 MB) are sent to every task
 
 
@@ -90,6 +92,19 @@ def tiled(members: DataFrame, keys: Sequence[str], member: str, size: int = 1024
     )
 
 
+def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` in batches of at most :data:`BATCH_ROWS` rows.
+
+    Rows hold whole texts, so the default of 10,000 rows a batch would take tens of megabytes in
+    every buffer on the way to Python and back.  The session keeps the smaller batch size, because
+    Spark reads it when the plan runs.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return df.mapInArrow(function, schema)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """The batches in smaller ones, so that what is derived from their texts stays small."""
     for batch in batches:

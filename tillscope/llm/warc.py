@@ -215,7 +215,7 @@ def write_bundles(
             bundle.close()
             yield pa.RecordBatch.from_pylist(last, schema)
 
-    return tables.stored(rows.mapInArrow(write, INDEX_SCHEMA), "warc-index")
+    return tables.stored(tables.map_texts(rows, write, INDEX_SCHEMA), "warc-index")
 
 
 def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
