@@ -13,8 +13,8 @@ columns, without ever forming the rows of pairs that cannot reach the threshold:
    above; pairs whose bound is too small are discarded, the rest are counted exactly.
 4. First every document of a block is compared with two others only.  That joins groups of
    near copies into components, and pairs inside a component need no comparison.  Then every
-   document is compared with the closest one of another component in its blocks, which joins most
-   of what is left.  At last all pairs of a block that still lie in different components are
+   component is compared with a close document of another one in its blocks, which joins most of
+   what is left.  At last all pairs of a block that still lie in different components are
    compared.  Large blocks are split into tiles of bounded size.
 
 The components equal those of the full join: every pair over the threshold is either counted or
@@ -48,8 +48,12 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def _parity(shingles: np.ndarray) -> bytes:
-    """Parity of the members per cell, in a bitmap with about one bit for each member."""
-    width = max(64, 1 << (len(shingles) - 1).bit_length())
+    """Parity of the members per cell, in a bitmap of a bit or more for each member.
+
+    Members that meet in a cell hide a difference, so sets of ordinary size get four bits for each.
+    """
+    width = 1 << (len(shingles) - 1).bit_length()
+    width = max(64, width, min(4 * width, 4096))
     cells = np.bincount((mix(shingles) & np.uint64(width - 1)).astype(np.int64), minlength=width)
     return np.packbits((cells & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -190,9 +194,20 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle: int, p
     return tables.map_texts(pairs.join(left, "a").join(right, "b"), count, "a long, b long")
 
 
+def _touching_all(pairs: list[tuple[int, int]], component: np.ndarray) -> list[tuple[int, int]]:
+    """The pairs of rows, in their order, that are the first to touch one of their components."""
+    seen: set[int] = set()
+    first = []
+    for a, b in pairs:
+        if not {component[a], component[b]} <= seen:
+            seen.update((component[a], component[b]))
+            first.append((a, b))
+    return first
+
+
 def _across(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs ``(a, b)`` of different components that share a block and pass the bounds; with
-    ``closest`` only the most promising one of every row."""
+    ``closest`` only the most promising ones that together touch every component of a tile."""
     place = nodes.join(labels, nodes.key == labels.node, "left").select(
         "key", "size", "parity", F.coalesce("component", "key").alias("component")
     )
@@ -212,7 +227,7 @@ def _across(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int
                 # each set narrowed to the shortest bitmap of the group, as one matrix
                 width = min(len(parity[k]) for k in group)
                 folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(parity[k], np.uint64).reshape(-1, width // 8)) for k in group])
-                pairs = []
+                pairs, gaps = [], []
                 for k in range(len(group) - 1):
                     row, rest = group[k], group[k + 1 :]
                     fits = component[rest] != component[row]
@@ -223,8 +238,15 @@ def _across(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int
                     if len(at):
                         apart = np.bitwise_count(folded[k + 1 + at] ^ folded[k]).sum(axis=1, dtype=np.int64)
                         fits = apart <= _apart(size[rest[at]], size[row], percent)
-                        at = at[fits][[apart[fits].argmin()]] if closest and fits.any() else at[fits]
-                        pairs.extend((key[row], key[x]) for x in rest[at] if _differ_at_least(parity[row], parity[x]) <= _apart(size[x], size[row], percent))
+                        if closest and fits.any():
+                            nearest = apart[fits].argmin()
+                            gaps.append(apart[fits][nearest])
+                            pairs.append((row, rest[at[fits][nearest]]))
+                        elif not closest:
+                            pairs.extend((row, x) for x in rest[at[fits]])
+                if closest:
+                    pairs = _touching_all([pairs[k] for k in np.argsort(gaps, kind="stable")], component)
+                pairs = [(key[a], key[b]) for a, b in pairs if _differ_at_least(parity[a], parity[b]) <= _apart(size[a], size[b], percent)]
                 if pairs:
                     found = np.sort(np.array(pairs, np.int64), axis=1)
                     yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
