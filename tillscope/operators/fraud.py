@@ -260,28 +260,22 @@ def customer_profile(tx: DataFrame, customers: DataFrame, k: float = DEFAULT_K)
     """One row per customer id of the register: spend, activity window, email validity and the
     number of flagged sales.
 
-    Sales are aggregated per customer before the joins (the guest account collapses to one row
-    per task), so every join sees at most one row per customer id.
+    Sales are scored and aggregated per customer in one pass before the join (the guest account
+    collapses to one row per task), so the join sees at most one row per customer id.
     """
     people = customers.groupBy("customer_id").agg(
         F.min(F.struct("name", "email")).alias("_who"),
         F.bool_or(rules.email_valid(F.col("email"))).alias("email_valid"),
     )
-    activity = tx.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    activity = screened(tx, k).filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum("amount").alias("total_spent"),
         F.count(F.lit(1)).alias("transaction_count"),
         F.min("transaction_date").alias("first_purchase"),
         F.max("transaction_date").alias("last_purchase"),
-    )
-    flagged = (
-        suspicious_transactions(tx, k, ordered=False)
-        .filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("suspicious_count"))
+        F.count_if(is_flagged()).alias("suspicious_count"),
     )
     return (
         people.join(activity, on="customer_id", how="left")
-        .join(flagged, on="customer_id", how="left")
         .select(
             "customer_id",
             F.col("_who.name").alias("name"),

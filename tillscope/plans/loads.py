@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -21,6 +21,7 @@ from tillscope.operators import cleaning, filters, joins, sales
 from tillscope.plans.storage import (
     append,
     overwrite_partitions,
+    path_exists,
     read_partitions,
     read_store,
     with_fields,
@@ -31,6 +32,7 @@ from tillscope.sources import schemas as S
 ETL_JOB = "ETL_DAILY_PIPELINE"
 INCREMENTAL_JOB = "INCREMENTAL_PROCESSING"
 ERROR_LIMIT = 2000
+BROADCAST_IDS = 1_000_000  # at most this many new ids (some tens of MB) are sent to every task
 
 _INCREMENTAL_SCHEMA = with_fields(
     S.TRANSACTIONS, StructField("run_id", StringType()), StructField("load_id", StringType())
@@ -172,8 +174,14 @@ def incremental_load(
 
     def body() -> LoadResult:
         tx = spark.read.schema(S.TRANSACTIONS).parquet(transactions_path)
-        loaded = read_store(spark, target, _INCREMENTAL_SCHEMA).select("transaction_id")
-        new = filters.filter_since(tx, since).join(loaded, on="transaction_id", how="left_anti")
+        new = filters.filter_since(tx, since)
+        if path_exists(spark, target):
+            loaded = read_store(spark, target, _INCREMENTAL_SCHEMA).select("transaction_id")
+            # The few new ids go to every task, so that the many loaded ones are not shuffled.
+            ids = new.select("transaction_id")
+            ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+            known = loaded.join(ids, on="transaction_id", how="left_semi")
+            new = new.join(known, on="transaction_id", how="left_anti")
         load_id = f"{run_id}-{uuid.uuid4().hex[:8]}"
         counter = Observation("incremental")
         out = new.withColumns({"run_id": F.lit(run_id), "load_id": F.lit(load_id)})
@@ -189,3 +197,34 @@ def incremental_load(
         return LoadResult(rows, appended, 0)
 
     return _audited(spark, f"{root}/job_runs", INCREMENTAL_JOB, f"since={since_text}", body)
+
+
+def unloaded_transactions(tx: DataFrame, runs: DataFrame) -> DataFrame:
+    """Sales that no successful incremental load has picked up, repeated rows kept.
+
+    A load picks up the rows dated after its ``since`` that had arrived when it started.  Rows meet
+    loads through a calendar with one row per date: the latest start among loads since an earlier
+    date, and the loads since that very date.  Runs of other jobs, failed runs and runs whose
+    parameters are not exactly ``since=<time>`` load nothing; rows without a date are never loaded.
+    """
+    since = F.when(
+        F.col("execution_params").rlike(r"\Asince=\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"),
+        F.substring("execution_params", 7, 19).try_cast("timestamp_ntz"),
+    )
+    done = (F.col("job_name") == INCREMENTAL_JOB) & (F.col("status") == "SUCCESS")
+    per_day = (
+        runs.filter(done)
+        .select(since.alias("since"), F.col("start_time").cast("timestamp_ntz").alias("started"))
+        .filter("since is not null and started is not null")
+        .groupBy("since")
+        .agg(F.max("started").alias("started"))
+        .groupBy(F.to_date("since").alias("_day"))
+        .agg(F.max("started").alias("latest"), F.collect_list(F.struct("since", "started")).alias("_loads"))
+    )
+    days = tx.select(F.to_date("transaction_date").alias("_day")).filter("_day is not null").distinct()
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    calendar = days.join(per_day, "_day", "full").select("_day", "_loads", F.max("latest").over(before).alias("_earlier"))
+    same_day = F.exists("_loads", lambda r: (r["since"] < F.col("transaction_date")) & (r["started"] >= F.col("received_at")))
+    loaded = F.coalesce(F.col("received_at") <= F.col("_earlier"), F.lit(False)) | F.coalesce(same_day, F.lit(False))
+    dated = tx.withColumn("_day", F.to_date("transaction_date"))
+    return dated.join(calendar, "_day", "left").filter(~loaded).select(*tx.columns)

@@ -24,7 +24,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_store(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a stored table with its declared schema; a store never written reads as empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -45,7 +45,7 @@ def spread_by(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def read_partitions(
-    spark: SparkSession, path: str, schema: StructType, column: str, values
+    spark: SparkSession, path: str, schema: StructType | str, column: str, values
 ) -> DataFrame:
     """Read only the partition folders ``<path>/<column>=<value>`` for ``values``.
 

@@ -103,20 +103,21 @@ def export_by_month(
     path: str,
     date_column: str = "transaction_date",
     cluster_column: str | None = None,
+    tasks_per_month: int | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``export_month`` (``yyyy-MM`` of the date, null dates in the
     null partition), replacing only the months present in ``df``.
 
-    Rows are range-partitioned on the date before writing, so each task writes one contiguous
-    stretch of time (a file or two per month) and a busy month is split over several tasks by
-    the sampled range bounds instead of landing in one.  With ``cluster_column`` the rows inside
-    each file are sorted by that key, so Parquet min/max statistics let readers that filter or
-    join on it skip row groups.
+    The rows of a month, or those without a date, are dealt over ``tasks_per_month`` tasks by a hash
+    of the row, so no month is written by one task and the input is read once.  By default a month
+    gets a sixteenth of the shuffle partitions, and at least four.  With ``cluster_column`` the rows
+    inside each file are sorted by that key, so Parquet min/max statistics let readers that filter
+    or join on it skip row groups.
     """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(tasks_per_month or max(4, partitions // 16)))
     month = F.date_format(F.col(date_column), "yyyy-MM")
-    out = df.repartitionByRange(F.col(date_column).asc_nulls_first()).withColumn(
-        "export_month", month
-    )
+    out = df.withColumn("export_month", month).repartition(partitions, "export_month", share)
     if cluster_column:
         out = out.sortWithinPartitions("export_month", cluster_column)
     (
