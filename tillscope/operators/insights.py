@@ -80,3 +80,23 @@ def product_affinity(tx: DataFrame, percent: int = AFFINITY_PERCENT) -> DataFram
             (F.col("customers_both").cast("double") * F.col("buyers") / expected).alias("lift"),
         )
     )
+
+
+def stock_out_forecast(tx: DataFrame, products: DataFrame, cutoff: L.TimeLike, days: int = FORECAST_DAYS) -> DataFrame:
+    """Expected units sold per catalog product in the ``days`` from ``cutoff``, and whether its stock
+    runs out.
+
+    A single product sells too few units a month for its latest month to tell much, so its share of
+    all units sold in the year before ``cutoff`` is applied to the level of all sales in the last 90
+    days.  Only sales before ``cutoff`` are read; products without any get 0.
+    """
+    start = L.as_datetime(cutoff)
+    year = tx.filter((F.col("transaction_date") < L.ts(start)) & (F.col("transaction_date") >= L.ts(start - dt.timedelta(days=365))))
+    latest = F.when(F.col("transaction_date") >= L.ts(start - dt.timedelta(days=90)), F.col("quantity"))
+    sold = clean_transactions(year).groupBy("product_id").agg(F.sum("quantity").alias("units"), F.sum(latest).alias("latest"))
+    level = sold.agg((F.coalesce(F.sum("latest"), F.lit(0)) / F.sum("units") * days / 90).alias("level"))
+    forecast = sold.crossJoin(F.broadcast(level)).select("product_id", (F.col("units") * F.col("level")).alias("expected"))
+    units = F.coalesce("expected", F.lit(0.0))
+    return products.join(forecast, "product_id", "left").select(
+        "product_id", "product_name", "stock", units.alias("forecast_units"), (units > F.col("stock")).alias("runs_out")
+    )
