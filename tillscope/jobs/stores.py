@@ -519,3 +519,15 @@ def run_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARTITIONED_EXPORT_SQL = "SELECT *, strftime(transaction_date, '%Y-%m') AS export_month FROM transactions"
+
+
+CLOSE_START, CLOSE_END = "2024-11-01", "2024-12-31"
+
+
+def run_nightly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close November and December 2024 day by day: alerts first, then the report that counts them."""
+    root = T.work_folder(spark, "close")
+    stored = stores.close_days(
+        T.transactions(spark, data_dir), T.products(spark, data_dir), CLOSE_START, CLOSE_END, f"{root}/alerts", f"{root}/reports"
+    )
+    return stored.drop("generated_at")

@@ -51,7 +51,8 @@ def daily_report(
 
     Sales, transactions, distinct customers and average ticket come from that day's raw rows;
     the winners from ``daily_top_sellers``; ``fraud_alerts_count`` is the number of alerts the
-    store keeps over the whole table (the same value on every row).
+    store keeps over the whole table (the same value on every row).  ``alert_count`` gives it instead:
+    one row, or one per ``report_date``.
     """
     wanted = dates.select("report_date").distinct()
     alerts = stored_alert_count(tx, k) if alert_count is None else alert_count
@@ -71,10 +72,10 @@ def daily_report(
         F.lit(True).alias("_has_rows"),
     )
     winners = daily_top_sellers(day_rows.drop("report_date"), products)
+    found = wanted.join(measures, on="report_date", how="left").join(winners, on="report_date", how="left")
+    per_date = "report_date" in alerts.columns
     return (
-        wanted.join(measures, on="report_date", how="left")
-        .join(winners, on="report_date", how="left")
-        .crossJoin(alerts)
+        (found.join(alerts, on="report_date", how="left") if per_date else found.crossJoin(alerts))
         .select(
             "report_date",
             F.when(F.col("_has_rows").isNull(), F.lit(0.0))

@@ -16,9 +16,10 @@ same store, read the store again rather than reusing it.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -100,7 +101,10 @@ def stored_alert_total(spark, path: str) -> DataFrame:
 
 def flagged_alerts(tx: DataFrame, as_of: L.TimeLike, k: float = fraud.DEFAULT_K) -> DataFrame:
     """One alert row per distinct flagged transaction row, keyed by a fingerprint of the row."""
-    flagged = fraud.suspicious_transactions(tx, k, ordered=False)
+    return _as_alerts(fraud.suspicious_transactions(tx, k, ordered=False), as_of)
+
+
+def _as_alerts(flagged: DataFrame, as_of: L.TimeLike) -> DataFrame:
     return (
         flagged.withColumn("alert_id", row_fingerprint(list(S.TRANSACTION_COLUMNS)))
         .dropDuplicates(["alert_id"])
@@ -132,11 +136,15 @@ def store_fraud_alerts(
     The alert id fingerprints the whole transaction row, so exact copies share one alert and a
     rerun, whatever its ``as_of``, adds nothing.
     """
-    spark = tx.sparkSession
+    return _append_alerts(flagged_alerts(tx, as_of, k), path)
+
+
+def _append_alerts(alerts: DataFrame, path: str) -> AlertRun:
+    spark = alerts.sparkSession
     # The flagged rows feed both the append and the returned alerts; checkpointing them (a few
     # percent of the input) runs the screen once and fixes the set if an executor is lost.
     shared_folder(spark)
-    candidates = flagged_alerts(tx, as_of, k).checkpoint(eager=True)
+    candidates = alerts.checkpoint(eager=True)
     stored = read_alerts(spark, path)
     new = candidates.join(stored.select("alert_id"), on="alert_id", how="left_anti")
     counter = Observation("fraud_alerts")
@@ -148,6 +156,36 @@ def store_fraud_alerts(
     return AlertRun(current, added)
 
 
+def close_days(
+    tx: DataFrame,
+    products: DataFrame,
+    start: L.TimeLike,
+    end: L.TimeLike,
+    alerts_path: str,
+    reports_path: str,
+    k: float = fraud.DEFAULT_K,
+) -> DataFrame:
+    """Close every date from ``start`` to ``end``: store its new alerts, then its daily report.
+
+    Sales of the period are screened against the amounts before ``start``.  A report counts the
+    stored alerts on sales up to its own date, as if the dates were closed one after another; all of
+    them are computed in one pass.  A rerun adds nothing and returns the same reports.
+    """
+    spark = tx.sparkSession
+    first, after = L.as_datetime(start), L.as_datetime(end) + dt.timedelta(days=1)
+    period = tx.filter((F.col("transaction_date") >= L.ts(first)) & (F.col("transaction_date") < L.ts(after)))
+    model = fraud.amount_model(tx.filter(F.col("transaction_date") < L.ts(first)))
+    _append_alerts(_as_alerts(fraud.score(period, model, k).filter(fraud.is_flagged()), after), alerts_path)
+
+    dates = reports.date_span(spark, start, end)
+    per_day = read_alerts(spark, alerts_path).groupBy(F.to_date("transaction_date").alias("report_date")).count()
+    so_far = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)  # a row per calendar date
+    counts = dates.join(per_day, "report_date", "full").select(
+        "report_date", F.coalesce(F.sum("count").over(so_far), F.lit(0)).alias("fraud_alerts_count")
+    )
+    return store_daily_reports(period, products, dates, after, reports_path, k, counts)
+
+
 _REVIEWS_SCHEMA = S.ALERT_REVIEWS
 
 
