@@ -9,7 +9,6 @@ key (length-prefixed fields), or a signed token whose header names an algorithm.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
@@ -29,9 +28,14 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # a run is matched whole, so this equals all runs of 24 or more
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# key encodings begin with the tag of a sequence ("M" and one of "A" to "P") or the name of the format
+ENCODED = re.compile(r"(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)(?=[A-Za-z0-9+/_-]{38})")
+ENCODED_AFTER = re.compile(r"(?:\A|[^A-Za-z0-9+/_-]|-----|\\[nrt])\Z")
+# lines may be parted by real or escaped breaks, indents and the quotes of string literals
+PIECE = re.compile(r"""(?>(?:[\s"']|\\+[nrt]?)*)(?!-----)([A-Za-z0-9+/_-]+)""")
 ENCODED_HEX = re.compile(r"[0-9A-Fa-f]{64,}")
 OPENSSH = b"openssh-key-v1\0"
+URL_SAFE = str.maketrans("-_", "+/")
 
 KINDS = ["assign", "access", "hex", "signed_token", "private_key"]
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
@@ -90,13 +94,43 @@ def is_signed_token(token: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _decoded(run: str) -> bytes:
-    run = re.sub(r"\s", "", run).rstrip("=").translate(str.maketrans("-_", "+/"))
+def _decoded(text: str, start: int, size: int) -> tuple[bytes, int]:
+    """The first ``size`` bytes encoded in base64 from ``start``, or fewer where the encoding ends
+    before, and the end of their last character and its padding."""
+    parts, missing, end = [], -(-size * 4 // 3), start
+    while missing and (piece := PIECE.match(text, end)):
+        part = piece[1][:missing]
+        parts.append(part)
+        missing, end = missing - len(part), piece.start(1) + len(part)
+    run = "".join(parts).translate(URL_SAFE)
     run = run[: len(run) - (len(run) % 4 == 1)]
-    try:
-        return base64.b64decode(run + "=" * (-len(run) % 4))
-    except binascii.Error:
-        return b""
+    while end < len(text) and text[end] == "=":
+        end += 1
+    return base64.b64decode(run + "=" * (-len(run) % 4))[:size], end
+
+
+def encoded_key(text: str, start: int) -> int | None:
+    """Where the private key encoded in base64 from ``start`` ends, or None if there is none.
+
+    The key itself tells its size, so what follows it does not matter.
+    """
+    head, _ = _decoded(text, start, 24)
+    if head.startswith(OPENSSH):
+        size, keys = len(OPENSSH), 1
+        for field in range(20):  # cipher, key derivation, its options; up to 16 public keys; the private part
+            if field == 3:
+                keys = int.from_bytes(_decoded(text, start, size + 4)[0][size:])
+                size += 4
+            if field == keys + 4:
+                break
+            size += 4 + int.from_bytes(_decoded(text, start, size + 4)[0][size:])
+    else:
+        width = head[1] & 0x7F if head[1] & 0x80 else 0
+        if width > 4 or head[2 + width] not in (0x02, 0x30):
+            return None
+        size = 2 + width + (int.from_bytes(head[2 : 2 + width]) if width else head[1])
+    data, end = _decoded(text, start, size)
+    return end if is_private_key(data) else None
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -110,11 +144,11 @@ def find_secrets(text: str) -> list[Span]:
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "eyJ" in text:
         spans += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
+    done = 0
     for m in ENCODED.finditer(text):
-        # key encodings begin with the tag of a sequence ("M") or the name of the format ("b3Bl")
-        if m[0][0] == "M" or m[0].startswith("b3Bl"):
-            if is_private_key(_decoded(m[0])) or is_private_key(_decoded(m[0].split("\n")[0])):
-                spans.append((m.start(), 4, m.end()))
+        if m.start() >= done and ENCODED_AFTER.search(text[max(0, m.start() - 5) : m.start()]) and (end := encoded_key(text, m.start())):
+            spans.append((m.start(), 4, end))
+            done = end
     for m in ENCODED_HEX.finditer(text):
         if m[0][:2] in ("30", "6f", "6F") and is_private_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
             spans.append((m.start(), 4, m.end()))
