@@ -60,6 +60,16 @@ def test_rules(spark):
     assert unlabelled.filter("not kept").count() == 0
 
 
+def test_rules_of_small_languages(spark):
+    """Some 250 labelled good texts of a language are enough to reject its bad ones."""
+    rows, labels = invented(1250)
+    docs = spark.createDataFrame([(k, text, "abcd"[k // 5 % 4]) for k, text, _ in rows], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality_rules(docs, spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
+    assert not any(kept[k] for k, quality in labels if not quality)
+    good = [kept[k] for k, quality in labels if quality]
+    assert sum(good) >= 0.98 * len(good)
+
+
 def test_compression_score(spark):
     rows, labels = invented()
     docs = spark.createDataFrame([(*r, 1.0) for r in rows + ODD], "doc_id long, text string, lang string, score double").repartition(2)

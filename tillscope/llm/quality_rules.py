@@ -1,13 +1,15 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Fixed base rules drop very short and very repetitive texts.  For the rest, each measure of a text
-gets a cutoff per stratum (language by default).  A cutoff is admissible only if labelled good
-documents prove that it wrongly rejects few of them: with ``k`` of ``n`` good documents rejected,
-the exact binomial probability of seeing ``k`` or fewer, were the true rate above the allowance,
-must stay under the error level.  The level is divided by the number of strata and measures; along
-the cutoffs of one measure the tests go from the mildest to the strictest and stop at the first
-failure, which needs no further correction.  Among admissible cutoffs the one that best separates
-good from bad labelled documents is used; a measure that separates nothing is not applied.
+Fixed base rules drop very short and very repetitive texts.  For the rest, all measures of a text
+get cutoffs together, per stratum (language by default).  How much a single cutoff is worth is
+judged by the labelled bad documents it finds for its share of all documents.  Cutoffs worth at
+least some value form one joint rule, and lowering that value makes the rule stricter.  A joint rule
+is admissible only if labelled good documents prove that it wrongly rejects few of them: with ``k``
+of ``n`` good documents rejected, the exact binomial probability of seeing ``k`` or fewer, were the
+true rate above the allowance, must stay under the error level.  The order of the rules does not
+depend on which documents are labelled good, and the tests go from the mildest rule to the strictest
+and stop at the first failure, so the level is divided by the number of strata only.  Among
+admissible rules the one that best separates good from bad labelled documents is used.
 """
 
 from __future__ import annotations
@@ -97,36 +99,49 @@ def _beta(a: float, b: float, x: float) -> float:
     return front * out
 
 
-def certified_cutoffs(labelled: DataFrame, max_false_rejection: float, error_level: float) -> DataFrame:
-    """``(stratum, measure, cutoff)`` from ``(stratum, good, measure, bin)`` of labelled documents.
+def cutoff_worth(bins: DataFrame) -> DataFrame:
+    """``(stratum, measure, bin, worth)`` from the counts ``n`` and ``bad`` of every bin.
 
-    Reject bins at or above the cutoff.  Only counts per stratum, measure and bin are compared.
+    A cutoff's worth is the share of bad documents at or above it, one standard deviation less,
+    relative to the share of all documents there.  A value is worth the best cutoff that rejects it.
     """
-    bins = labelled.groupBy("stratum", "measure", "bin").agg(
-        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
-    )
     whole = Window.partitionBy("stratum", "measure")
     above = whole.orderBy(F.desc("bin"))
-    bins = bins.select(
+    tails = bins.select(
         "stratum", "measure", "bin",
+        F.sum("n").over(above).alias("n_out"), F.sum("bad").over(above).alias("bad_out"),
+        F.sum("n").over(whole).alias("n"), F.sum("bad").over(whole).alias("bad"),
+    )
+    worth = F.expr("(bad_out - sqrt(bad_out)) / greatest(bad, 1) / (n_out / n)")
+    return tails.select("stratum", "measure", "bin", F.max(worth).over(whole.orderBy("bin")).alias("worth"))
+
+
+def certified_worth(labelled: DataFrame, max_false_rejection: float, error_level: float) -> DataFrame:
+    """``(stratum, least)`` from ``(stratum, good, worth)`` of labelled documents.
+
+    Reject documents worth ``least`` or more.  Only counts per stratum and worth are compared.
+    """
+    levels = labelled.groupBy("stratum", "worth").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    whole = Window.partitionBy("stratum")
+    above = whole.orderBy(F.desc("worth"))
+    levels = levels.select(
+        "stratum", "worth",
         F.sum("good").over(above).alias("good_out"), F.sum("bad").over(above).alias("bad_out"),
         F.sum("good").over(whole).alias("n_good"), F.sum("bad").over(whole).alias("n_bad"),
     )
-    strata = max(1, labelled.select("stratum").distinct().count())
-    level = error_level / (strata * len(MEASURES))
-    allowed = max_false_rejection / len(MEASURES)
+    level = error_level / max(1, labelled.select("stratum").distinct().count())
 
     @F.pandas_udf("boolean")
     def admissible(k: pd.Series, n: pd.Series) -> pd.Series:
-        return pd.Series([m > 0 and binomial_tail(int(j), int(m), allowed) <= level for j, m in zip(k, n, strict=True)])
+        return pd.Series([m > 0 and binomial_tail(int(j), int(m), max_false_rejection) <= level for j, m in zip(k, n, strict=True)])
 
     gain = F.expr(f"bad_out / greatest(n_bad, 1) - {GOOD_WEIGHT} * good_out / greatest(n_good, 1)")
     return (
-        bins.filter(admissible("good_out", "n_good"))
+        levels.filter(admissible("good_out", "n_good"))
         .withColumn("gain", gain)
         .filter("gain > 0")
-        .groupBy("stratum", "measure")
-        .agg(F.max_by("bin", F.struct("gain", "bin")).alias("cutoff"))
+        .groupBy("stratum")
+        .agg(F.max_by("worth", F.struct("gain", "worth")).alias("least"))
     )
 
 
@@ -153,8 +168,16 @@ def quality_rules(
     bins = F.array(*(F.struct(F.lit(m).alias("measure"), F.floor(8 * F.log2(1 + 100 * F.expr(e))).alias("bin")) for m, e in MEASURES.items()))
 
     marked = labels.filter("quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    long = judged.filter("not base_failed").join(marked, "doc_id").select("stratum", "good", F.inline(bins))
-    cutoffs = tables.stored(certified_cutoffs(long, max_false_rejection, error_level), "cutoffs")
+    passed, keys = judged.filter("not base_failed"), ["stratum", "measure", "bin"]
+    labelled = passed.join(marked, "doc_id").select(F.monotonically_increasing_id().alias("row"), "stratum", "good", bins.alias("bins"))
+    long = tables.stored(labelled, "labelled").select("row", "stratum", "good", F.inline("bins"))
+    bad = long.filter("not good").groupBy(keys).agg(F.count(F.lit(1)).alias("bad"))
+    every = passed.select("stratum", F.inline(bins)).groupBy(keys).agg(F.count(F.lit(1)).alias("n"))
+    worth = tables.stored(cutoff_worth(every.join(bad, keys, "left").fillna(0, "bad")), "worth")
+    rated = long.join(worth, keys).groupBy("row", "stratum", "good").agg(F.max("worth").alias("worth"))
+    least = certified_worth(tables.stored(rated, "rated"), max_false_rejection, error_level)
+    cutoffs = worth.join(least, "stratum").filter("worth >= least").groupBy("stratum", "measure").agg(F.min("bin").alias("cutoff"))
+    cutoffs = tables.stored(cutoffs, "cutoffs")
     wide = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
     over = F.exists(bins, lambda b: F.coalesce(b.bin >= F.element_at("cutoffs", b.measure), F.lit(False)))
     return judged.join(wide, "stratum", "left").select(
