@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from tillscope.llm.compression_quality import compression_quality
+from tillscope.llm.compression_quality import compression_quality, size_features
 from tillscope.llm.quality_rules import COUNTS, binomial_tail, quality_rules
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -81,3 +81,17 @@ def test_compression_score(spark):
     assert sum(held) > 0.95 * len(held)
     assert {r.score for r in compression_quality(docs, marks.filter("false")).collect()} == {0.5}
     assert compression_quality(docs.filter("false"), marks).count() == 0
+
+
+def test_long_texts_are_judged_whole():
+    """A text of any length differs as much between the dictionaries as its kind does in short texts."""
+    rows, labels = invented(3000)
+    good, bad = ([text for (_, text, _), (_, quality) in zip(rows, labels, strict=True) if quality == kind] for kind in (1, 0))
+    dictionaries = tuple("\n".join(texts[:200]).encode() for texts in (good, bad))
+    for texts in (good[200:], bad[200:]):
+        short = sum(size_features(text, dictionaries)[0] for text in texts[:50]) / 50
+        long = size_features("\n".join(texts * (3_000_000 // len("".join(texts)) + 1)), dictionaries)[0]
+        assert long / short > 0.5
+    # only the last tenth is bad
+    mixed = "\n".join(good[200:]) * 2
+    assert size_features(mixed + "\n".join(bad[200:]), dictionaries)[0] < size_features(mixed, dictionaries)[0]

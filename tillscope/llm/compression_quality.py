@@ -1,7 +1,8 @@
 """Text quality from compression against good and bad examples.
 
 Two Zstandard dictionaries hold pieces of labelled good and bad texts.  A text that resembles the
-bad examples compresses better with their dictionary.  The difference of the two compressed sizes,
+bad examples compresses better with their dictionary.  Long texts are compressed in blocks, each with
+the whole dictionary, since a text's own beginning would soon displace it.  The difference of the two compressed sizes,
 taken relative to the text's length and to the compressed sizes, is turned into a probability by a
 logistic fit on labelled texts that are in neither dictionary.
 """
@@ -21,6 +22,7 @@ from tillscope.llm import tables
 
 LEVEL = 3
 DICTIONARY_BYTES = 256_000
+BLOCK_BYTES = 2_000
 PIECE_CHARS = 1_000
 DICTIONARY_TEXTS = 400  # labelled texts per class that lend a piece to the dictionaries
 CALIBRATION_TEXTS = 4_000  # labelled texts per class, at most, that the scale is fitted on
@@ -44,7 +46,8 @@ def _compressors(dictionaries: tuple[bytes, bytes]) -> list[zstandard.ZstdCompre
 def size_features(text: str | None, dictionaries: tuple[bytes, bytes]) -> list[float]:
     """Size difference (bad minus good) per byte and relative to both sizes, and the mean ratio."""
     data = (text or "").encode()
-    good, bad = (len(c.compress(data)) for c in _compressors(dictionaries))
+    blocks = [data[at : at + BLOCK_BYTES] for at in range(0, max(len(data), 1), BLOCK_BYTES)]
+    good, bad = (sum(len(c.compress(block)) for block in blocks) for c in _compressors(dictionaries))
     length = max(len(data), 1)
     ratio = (good + bad) / 2 / length
     return [10 * (bad - good) / length, 10 * (bad - good) / (good + bad), min(ratio, 1.0), min(ratio, 1.0) ** 2]
