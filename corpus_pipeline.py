@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm import language_id, mixing, ngram_join, packing, secret_scan, tables
@@ -22,11 +22,26 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Adds ``key``, which tells rows apart whose id is missing or occurs with several texts."""
+    return docs.withColumn("key", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = ngram_join.similar_documents(docs)
-    copies = tables.stored(groups.filter("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return tables.with_ids(docs, copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near copies: that with the smallest id, null being the last."""
+    keyed = with_key(docs)
+    groups = ngram_join.similar_documents(keyed, "key").filter("n_shingles > 0")
+    groups = tables.stored(groups.groupBy("key", "component_id").agg(F.count(F.lit(1)).alias("rows")), "groups")
+    large = groups.groupBy("component_id").agg(F.sum("rows").alias("all_rows")).filter("all_rows > 1")
+    members = groups.join(large, "component_id").join(keyed.select("key", "doc_id").distinct(), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).over(Window.partitionBy("component_id"))
+    members = tables.stored(members.select("key", "rows", (first.key == F.col("key")).alias("first")), "members")
+    kept = tables.with_ids(keyed, members.filter("not first").select("key"), "key", "left_anti")
+    repeated = members.filter("first and rows > 1").select("key")
+    if repeated.limit(1).count():
+        once = tables.with_ids(keyed, repeated, "key").dropDuplicates(["key"])
+        kept = tables.with_ids(kept, repeated, "key", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,9 +52,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Thin out toxic and low-quality documents to their target share of tokens."""
     domains = mixing.labelled_domains(tables.documents(spark, data_dir, "labels"))
-    rated = mixing.mix_documents(docs, domains, mixing.TARGETS)
-    unused = tables.stored(rated.filter("copies = 0").select("doc_id").distinct(), "unused")
-    return tables.with_ids(docs, unused, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    domains = keyed.select("doc_id", "key").join(domains, "doc_id").select(F.col("key").alias("doc_id"), "domain")
+    rated = mixing.mix_documents(keyed.select(F.col("key").alias("doc_id"), "text"), domains, mixing.TARGETS)
+    unused = tables.stored(rated.filter("copies = 0").select(F.col("doc_id").alias("key")).distinct(), "unused")
+    return tables.with_ids(keyed, unused, "key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
