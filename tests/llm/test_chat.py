@@ -59,3 +59,12 @@ def test_shared_turns_once_and_attention(spark):
 
 def test_empty_table(spark):
     assert chat.read_conversations(chat.format_conversations(spark.createDataFrame([], SCHEMA), FOLDER), FOLDER).count() == 0
+
+
+def test_very_long_white_space(spark):
+    """Made-up turns of a million spaces, line feeds and mixed white space come back whole."""
+    texts = [" " * 1_000_000, "\n" * 1_000_000, "a" + " \t\n\u3000" * 250_000 + "b"]
+    rows = spark.createDataFrame([(k, 0, "assistant", text) for k, text in enumerate(texts)], SCHEMA)
+    found = {r.conv_id: r for r in chat.read_conversations(chat.format_conversations(rows, FOLDER), FOLDER).collect()}
+    for k, text in enumerate(texts):
+        assert (found[k].loss_chars, found[k].loss_sha256) == (len(text), hashlib.sha256(text.encode()).hexdigest())

@@ -71,5 +71,17 @@ def test_documents(spark):
     assert padding < 0.02 * total
 
 
+def test_very_long_white_space(spark):
+    """Texts of a million spaces, line feeds and mixed white space have the ids of ``tokenizers``."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 1_000_000, "\n" * 1_000_000, "a" + " \t\n\u3000" * 250_000 + "<|endoftext|>b"]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), os.environ["TOKENIZER_DIR"]).collect()
+    for k, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        pieces = [r for r in rows if r.doc_id == k]
+        assert sum(r.length for r in pieces) == len(ids)
+        assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in pieces)
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), os.environ["TOKENIZER_DIR"]).count() == 0

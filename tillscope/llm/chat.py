@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.packing import encoding
+from tillscope.llm.byte_pieces import Vocabulary, vocabulary
 
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
@@ -74,15 +74,15 @@ class _Tree:
             depth += 1
         return depth
 
-    def add(self, conv_id, turns: list[tuple[str, str]], vocabulary) -> None:
+    def add(self, conv_id, turns: list[tuple[str, str]], pieces: Vocabulary) -> None:
         del self.path[self.shared(turns) :]
         for role, text in turns[len(self.path) :]:
-            self._write(role, text, vocabulary)
+            self._write(role, text, pieces)
         self.conversations.append({"conv_id": conv_id, "last_turn": self.path[-1][1], "n_turns": len(turns)})
 
-    def _write(self, role: str, text: str, vocabulary) -> None:
+    def _write(self, role: str, text: str, pieces: Vocabulary) -> None:
         parent = self.path[-1][1] if self.path else None
-        head, body, tail = (vocabulary.encode_ordinary(s) for s in (f"{START}{escape_role(role)}\n", escape(text), f"{END}\n"))
+        head, body, tail = (pieces.encode(s) for s in (f"{START}{escape_role(role)}\n", escape(text), f"{END}\n"))
         start, above, attends = len(self.ids), 0, []
         if parent is not None:
             up = self.turns[parent]
@@ -122,7 +122,7 @@ def format_conversations(rows: DataFrame, tokenizer_dir: str, max_tokens: int =
     talks = talks.repartitionByRange(spread, "path", "conv_id").sortWithinPartitions("path", "conv_id")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, tree, schema = encoding(tokenizer_dir), _Tree(), None
+        pieces, tree, schema = vocabulary(tokenizer_dir), _Tree(), None
         for batch in batches:
             talk = pa.struct([("conv_id", batch.schema.field("conv_id").type), ("last_turn", pa.int32()), ("n_turns", pa.int32())])
             ints = pa.list_(pa.int32())
@@ -133,7 +133,7 @@ def format_conversations(rows: DataFrame, tokenizer_dir: str, max_tokens: int =
                 if tree.conversations and (full or not tree.shared(said)):
                     yield pa.RecordBatch.from_pylist([tree.row()], schema)
                     tree = _Tree()
-                tree.add(conv_id.as_py(), said, vocabulary)
+                tree.add(conv_id.as_py(), said, pieces)
         if tree.conversations:
             yield pa.RecordBatch.from_pylist([tree.row()], schema)
 
@@ -152,13 +152,13 @@ def read_conversations(trees: DataFrame, tokenizer_dir: str) -> DataFrame:
     schema = f"conv_id {id_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = encoding(tokenizer_dir)
+        pieces = vocabulary(tokenizer_dir)
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
             talk_type = batch.schema.field("conversations").type.value_type.field("conv_id").type
             for ids, turns, talks in zip(batch["input_ids"], batch["turns"], batch["conversations"], strict=True):
                 ids, turns, rows = ids.as_py(), turns.as_py(), []
-                decode = lambda a, b, ids=ids: vocabulary.decode_bytes(ids[a:b]).decode()
+                decode = lambda a, b, ids=ids: pieces.fast.decode_bytes(ids[a:b]).decode()
                 texts = [decode(t["start"], t["end"]) for t in turns]
                 learned = [unescape(decode(t["loss_start"], t["loss_end"])) for t in turns]
                 for talk in talks.as_py():

@@ -12,38 +12,25 @@ padding.
 
 from __future__ import annotations
 
-import base64
-import functools
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm import tables
+from tillscope.llm.byte_pieces import vocabulary
 
-#: How the vocabulary splits a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 SEPARATOR_ID = 0
 BLOCK_TOKENS = 1 << 22
 
 PIECES = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-@functools.cache
-def encoding(folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of 50,257 ids in ``folder``, once per Python process."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
-
 class OpenWindows:
     """Windows by remaining capacity, with a segment tree over the capacities in use."""
 
@@ -178,13 +165,13 @@ def pack_documents(
     batch_type: list[pa.DataType] = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = encoding(tokenizer_dir)
+        pieces = vocabulary(tokenizer_dir)
         next_id = TaskContext.get().partitionId() << 33
         ids, tokens, held = [], [], 0
         for batch in batches:
             batch_type[:] = [batch.schema.field("id").type]
             for name, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                found = vocabulary.encode(text.as_py() or "", allowed_special="all")
+                found = pieces.encode(text.as_py() or "", special=True)
                 found.append(SEPARATOR_ID)
                 ids.append(name)
                 tokens.append(np.array(found, "<u4"))
