@@ -40,6 +40,8 @@ def test_merges_follow_scores_then_places():
     assert spelled("abcab") == ["abc", "ab"]
     assert spelled("aaaaa") == ["aa", "aa", "a"]
     assert small.merge("a?") == [0, 1000 + ord("?")]
+    for text in ("abcab" * 3, "aabbcc" * 5, "bcaabcaaa"):
+        assert small._merged(text) == small._merged_long(text)
 
 
 def test_table(spark):

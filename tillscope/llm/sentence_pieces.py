@@ -33,6 +33,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 HELD_SEGMENTS = 1 << 19  # segments whose ids a task keeps
 HELD_LENGTH = 64  # longer segments seldom return and are encoded each time
+NEVER = float("inf")  # the cost of a pair that is no piece
 
 
 class Pieces(dict):
@@ -79,11 +80,36 @@ class Pieces(dict):
 
     def merge(self, segment: str) -> list[int]:
         """The ids of one segment, by the agenda of adjacent pairs."""
+        symbols = self._merged(segment) if len(segment) <= HELD_LENGTH else self._merged_long(segment)
+        found: list[int] = []
+        for symbol in symbols:
+            known = self.ids.get(symbol)
+            found.extend([known] if known is not None else [self.bytes[value] for value in symbol.encode()])
+        return found
+
+    def _merged(self, segment: str) -> list[str]:
+        """The agenda of a short segment is a list in text order: its first least cost is the next pair."""
+        symbols, cost = list(segment), self.costs.get
+        agenda = [cost(pair, NEVER) for pair in map(add, segment, segment[1:])]
+        while agenda:
+            least = min(agenda)
+            if least == NEVER:
+                break
+            k = agenda.index(least)
+            symbols[k : k + 2] = [symbols[k] + symbols[k + 1]]
+            del agenda[k]
+            if k < len(agenda):
+                agenda[k] = cost(symbols[k] + symbols[k + 1], NEVER)
+            if k:
+                agenda[k - 1] = cost(symbols[k - 1] + symbols[k], NEVER)
+        return symbols
+
+    def _merged_long(self, segment: str) -> list[str]:
+        """The agenda of a long segment is a heap, and merged symbols leave gaps."""
         costs, size = self.costs, len(segment)
         symbols = list(segment)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        pairs = map(add, segment, segment[1:])
-        agenda = [(costs[pair], k, pair) for k, pair in enumerate(pairs) if pair in costs]
+        agenda = [(costs[pair], k, pair) for k, pair in enumerate(map(add, segment, segment[1:])) if pair in costs]
         heapq.heapify(agenda)
         while agenda:
             _, left, pair = heapq.heappop(agenda)
@@ -91,22 +117,15 @@ class Pieces(dict):
             if right == size or symbols[left] + symbols[right] != pair or not symbols[left]:
                 continue  # one of the two has been merged with another neighbour since
             symbols[left], symbols[right] = pair, ""
-            last = after[left] = after[right]
-            if last < size:
-                before[last] = left
-                joined = pair + symbols[last]
-                if joined in costs:
-                    heapq.heappush(agenda, (costs[joined], left, joined))
-            first = before[left]
-            if first >= 0:
-                joined = symbols[first] + pair
-                if joined in costs:
-                    heapq.heappush(agenda, (costs[joined], first, joined))
-        found: list[int] = []
-        for symbol in filter(None, symbols):
-            known = self.ids.get(symbol)
-            found.extend([known] if known is not None else [self.bytes[value] for value in symbol.encode()])
-        return found
+            after[left] = after[right]
+            if after[left] < size:
+                before[after[left]] = left
+            for first, second in ((before[left], left), (left, after[left])):
+                if first >= 0 and second < size:
+                    joined = symbols[first] + symbols[second]
+                    if joined in costs:
+                        heapq.heappush(agenda, (costs[joined], first, joined))
+        return [symbol for symbol in symbols if symbol]
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text, without begin or end ids; none for an empty text."""

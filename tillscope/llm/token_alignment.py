@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,9 @@ def overlap_links(a_lengths: np.ndarray, b_lengths: np.ndarray) -> Iterator[tupl
 def groups(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The group of every token on both sides; a group ends where tokens of both sides end together."""
     a_ends, b_ends = np.cumsum(a_lengths), np.cumsum(b_lengths)
-    shared = np.intersect1d(a_ends, b_ends)
+    ends_a = np.zeros(a_ends[-1] + 1 if len(a_ends) else 1, bool)
+    ends_a[a_ends] = True
+    shared = b_ends[ends_a[b_ends]]
     return np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
 
 
@@ -156,8 +159,7 @@ def align_texts(docs: DataFrame, tokenizer_dir: str, kind: str = "end", id_col:
 
         def aligned(ids: pa.Array, texts: list[tuple[list[int], list[int]]]) -> pa.RecordBatch:
             counts = np.array([(len(a), len(b)) for a, b in texts], np.int64)
-            a = np.fromiter((k for t in texts for k in t[0]), np.int64, counts[:, 0].sum())
-            b = np.fromiter((k for t in texts for k in t[1]), np.int64, counts[:, 1].sum())
+            a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in zip(*texts, strict=True))
             a_groups, b_groups = groups(a_sizes[a], b_sizes[b])
             a_linked, b_linked = links(a_sizes[a], b_sizes[b], kind)
             text_of_a = np.repeat(np.arange(len(texts)), counts[:, 0])
