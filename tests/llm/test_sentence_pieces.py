@@ -44,6 +44,16 @@ def test_merges_follow_scores_then_places():
         assert small._merged(text) == small._merged_long(text)
 
 
+def test_other_ids_than_the_library_are_an_error():
+    vocabulary = Pieces(model())
+    vocabulary.encode("the cat\n sat▁  here")
+    vocabulary.check()
+    vocabulary.costs = {name: -cost for name, cost in vocabulary.costs.items()}
+    vocabulary.encode("understanding")
+    with pytest.raises(ValueError, match="understanding"):
+        vocabulary.check()
+
+
 def test_table(spark):
     """Odd rows: null, empty and blank texts, repeated and null ids, columns named like the results."""
     rows = [(1, "the  cat\n", 0), (1, "the  cat\n", 0), (2, None, 0), (3, "", 0), (None, " ", 0), (4, "a▁b 漢\u0007", 0)]

@@ -6,9 +6,9 @@ new piece forms with its neighbours join the agenda.  Characters that end up out
 become byte pieces.
 
 Merges never cross a place that no piece spans.  Texts are cut there first, and each different
-segment passes through the agenda once per task.  Every Arrow batch is then compared with the
-``sentencepiece`` library, so a vocabulary that needs more than this (a normalising one, for example)
-stops the job instead of giving other ids.
+segment passes through the agenda once per task.  After every Arrow batch, the segments that were new
+in it are compared with the ``sentencepiece`` library, so a vocabulary that needs more than this (a
+normalising one, for example) stops the job instead of giving other ids.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ SPACE = "▁"
 HELD_SEGMENTS = 1 << 19  # segments whose ids a task keeps
 HELD_LENGTH = 64  # longer segments seldom return and are encoded each time
 NEVER = float("inf")  # the cost of a pair that is no piece
+APART = "\ue000"  # a private character that vocabularies leave out, so that no piece spans it
 
 
 class Pieces(dict):
@@ -41,6 +42,7 @@ class Pieces(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.unchecked: list[tuple[str, list[int]]] = []
         self.library = sentencepiece.SentencePieceProcessor(model_file=path)
         size = self.library.get_piece_size()
         names = [self.library.id_to_piece(k) for k in range(size)]
@@ -72,20 +74,33 @@ class Pieces(dict):
 
     def __missing__(self, segment: str) -> list[int]:
         found = self.merge(segment)
+        self.unchecked.append((segment, found))
         if len(segment) <= HELD_LENGTH:
             if len(self) >= HELD_SEGMENTS:
                 self.clear()
             self[segment] = found
         return found
 
+    def check(self) -> None:
+        """Compare the segments encoded since the last check with the library's ids of one joined text."""
+        apart, own = self.merge(APART), self.merge(SPACE)
+        for _, ids in self.unchecked:
+            own += apart
+            own += ids
+        text = "".join(APART + segment for segment, _ in self.unchecked).replace(SPACE, " ")
+        if self.unchecked and self.library.encode(text) != own:
+            wrong = next((s for s, ids in self.unchecked if self.library.encode(APART + s) != self.merge(SPACE) + apart + ids), "")
+            raise ValueError(f"the sentencepiece library encodes {wrong[:100]!r} in another way")
+        self.unchecked.clear()
+
     def merge(self, segment: str) -> list[int]:
         """The ids of one segment, by the agenda of adjacent pairs."""
         symbols = self._merged(segment) if len(segment) <= HELD_LENGTH else self._merged_long(segment)
-        found: list[int] = []
-        for symbol in symbols:
-            known = self.ids.get(symbol)
-            found.extend([known] if known is not None else [self.bytes[value] for value in symbol.encode()])
-        return found
+        found = list(map(self.ids.get, symbols))
+        if None not in found:
+            return found
+        spelled = [[k] if k is not None else [self.bytes[value] for value in s.encode()] for s, k in zip(symbols, found, strict=True)]
+        return list(chain.from_iterable(spelled))
 
     def _merged(self, segment: str) -> list[str]:
         """The agenda of a short segment is a list in text order: its first least cost is the next pair."""
@@ -96,12 +111,12 @@ class Pieces(dict):
             if least == NEVER:
                 break
             k = agenda.index(least)
-            symbols[k : k + 2] = [symbols[k] + symbols[k + 1]]
+            joined = symbols[k] = symbols[k] + symbols.pop(k + 1)
             del agenda[k]
             if k < len(agenda):
-                agenda[k] = cost(symbols[k] + symbols[k + 1], NEVER)
+                agenda[k] = cost(joined + symbols[k + 1], NEVER)
             if k:
-                agenda[k - 1] = cost(symbols[k - 1] + symbols[k], NEVER)
+                agenda[k - 1] = cost(symbols[k - 1] + joined, NEVER)
         return symbols
 
     def _merged_long(self, segment: str) -> list[str]:
@@ -147,7 +162,7 @@ def encode_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
     Returns one row per input row: the id column, ``ids`` (array of int) and ``decoded``.  A null text
     counts as empty and has no ids.  Repeated rows are encoded each on its own, a null id stays null,
     and further columns are left out, whatever their names.  Raises ``ValueError`` in the task if the
-    ids of a text differ from those of the ``sentencepiece`` library.
+    ``sentencepiece`` library gives a part of a text other ids.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
@@ -157,9 +172,7 @@ def encode_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
         for batch in tables.sliced(batches, 128):
             texts = [text or "" for text in batch["text"].to_pylist()]
             found = [vocabulary.encode(text) for text in texts]
-            for k, expected in enumerate(vocabulary.library.encode(texts, num_threads=1)):
-                if expected != found[k]:
-                    raise ValueError(f"the ids of text {batch['id'][k].as_py()!r} differ from those of the sentencepiece library")
+            vocabulary.check()
             offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
             flat = np.fromiter(chain.from_iterable(found), np.int32, offsets[-1])
             decoded = vocabulary.library.decode(found, num_threads=1)

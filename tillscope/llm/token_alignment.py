@@ -191,6 +191,7 @@ def align_texts(docs: DataFrame, tokenizer_dir: str, kind: str = "end", id_col:
                     held, size, first = [], 0, k
                 held.append((a, b))
                 size += len(spelled)
+            b_side.check()
             if held:
                 yield aligned(batch["id"].slice(first), held)
 
