@@ -153,7 +153,7 @@ def predict_language(docs: DataFrame, references: dict[str, str], kept: list[str
                     size += len(text or "")
                     group.append(plain(text or ""))
                 start += len(group)
-                some = np.array([bool(t.strip()) for t in group])
+                some = np.array([any(map(str.isalpha, t)) for t in group])
                 if parser is None:
                     names += [UNKNOWN] * len(group)
                     scores += [0.0] * len(group)
