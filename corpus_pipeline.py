@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm import language_id, mixing, ngram_join, packing, secret_scan, tables
@@ -34,8 +34,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     groups = tables.stored(groups.groupBy("key", "component_id").agg(F.count(F.lit(1)).alias("rows")), "groups")
     large = groups.groupBy("component_id").agg(F.sum("rows").alias("all_rows")).filter("all_rows > 1")
     members = groups.join(large, "component_id").join(keyed.select("key", "doc_id").distinct(), "key")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).over(Window.partitionBy("component_id"))
-    members = tables.stored(members.select("key", "rows", (first.key == F.col("key")).alias("first")), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("least"))
+    members = members.join(first, "component_id")
+    members = tables.stored(members.select("key", "rows", (F.col("least.key") == F.col("key")).alias("first")), "members")
     kept = tables.with_ids(keyed, members.filter("not first").select("key"), "key", "left_anti")
     repeated = members.filter("first and rows > 1").select("key")
     if repeated.limit(1).count():
