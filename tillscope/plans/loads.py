@@ -14,19 +14,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillscope.functions import literals as L
 from tillscope.operators import cleaning, filters, joins, sales
 from tillscope.plans.storage import (
     append,
     overwrite_partitions,
+    overwrite_slice,
     path_exists,
     read_partitions,
     read_store,
     with_fields,
 )
-from tillscope.sources import files
+from tillscope.sources import csv, files
 from tillscope.sources import schemas as S
 
 ETL_JOB = "ETL_DAILY_PIPELINE"
@@ -128,23 +129,79 @@ def etl_daily_load(
     def body() -> LoadResult:
         tx = spark.read.schema(S.TRANSACTIONS).parquet(transactions_path)
         products = spark.read.schema(S.PRODUCTS).parquet(products_path)
-        seen, kept = Observation("etl_input"), Observation("etl_clean")
-        observed_tx = tx.observe(seen, F.count(F.lit(1)).alias("rows"))
-        clean = cleaning.clean_strict(observed_tx).observe(kept, F.count(F.lit(1)).alias("rows"))
-        enriched = joins.left_join_products(clean, products)
-        folder = files.write_snapshot(enriched, root, "enriched_transactions", run_id)
-        total_in, total_clean = int(seen.get["rows"]), int(kept.get["rows"])
-        snapshot = spark.read.parquet(folder)
-        totals = sales.category_totals(snapshot).withColumn("run_id", F.lit(run_id))
-        overwrite_partitions(totals.coalesce(1), f"{root}/sales_aggregated", "run_id")
+        processed, failed = _store_night(spark, tx, products, root, run_id)
         stored = read_store(spark, f"{root}/sales_aggregated", S.SALES_AGGREGATED).filter(
             F.col("run_id") == F.lit(run_id)
         )
-        return LoadResult(stored, total_clean, total_in - total_clean)
+        return LoadResult(stored, processed, failed)
 
     return _audited(spark, audit_path, ETL_JOB, f"run_id={run_id}", body)
 
 
+def _store_night(spark: SparkSession, tx: DataFrame, products: DataFrame, root: str, run_id: str) -> tuple[int, int]:
+    """Store the enriched clean rows and their category totals under ``run_id``; returns how many
+    sales were kept and how many cleaning removed."""
+    seen, kept = Observation("etl_input"), Observation("etl_clean")
+    observed_tx = tx.observe(seen, F.count(F.lit(1)).alias("rows"))
+    clean = cleaning.clean_strict(observed_tx).observe(kept, F.count(F.lit(1)).alias("rows"))
+    enriched = joins.left_join_products(clean, products)
+    folder = files.write_snapshot(enriched, root, "enriched_transactions", run_id)
+    total_in, total_clean = int(seen.get["rows"]), int(kept.get["rows"])
+    totals = sales.category_totals(spark.read.parquet(folder)).withColumn("run_id", F.lit(run_id))
+    overwrite_partitions(totals.coalesce(1), f"{root}/sales_aggregated", "run_id")
+    return total_clean, total_in - total_clean
+
+
+SHOP_TIMES = "yyyy-MM-dd HH:mm:ss"
+REJECTED_LINES = "source string, raw_line string, run_id string"
+
+
+def csv_daily_load(
+    spark: SparkSession,
+    transactions_csv: str,
+    products_csv: str,
+    warehouse: str,
+    run_id: str,
+    timestamp_format: str = SHOP_TIMES,
+    multi_line: bool = True,
+) -> LoadResult:
+    """The nightly load straight from the shop's CSV exports: every file below the two paths.
+
+    The files have a header, the columns of ``transactions`` without ``received_at``, and those of
+    ``products``.  An empty field, quoted or not, is null.  Lines that do not parse are set aside before
+    anything is counted: they are stored under ``run_id`` in ``rejected_lines``, with the file kind
+    they came from, and count as failed records in the audit row.  The rest is cleaned, enriched and
+    stored as in :func:`etl_daily_load`; the result's ``rows`` are the enriched sales.
+    """
+    if not run_id or "/" in run_id:
+        raise ValueError("run_id must be a non-empty name without '/'")
+    root = warehouse.rstrip("/")
+
+    def read(path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+        found = csv.read_csv(spark, path, schema, timestamp_format, multi_line=multi_line)
+        texts = {f.name: F.nullif(f.name, F.lit("")) for f in schema.fields if f.dataType == StringType()}
+        return found.rows.withColumns(texts), found.rejected.select("raw_line")
+
+    def body() -> LoadResult:
+        tx, bad_sales = read(transactions_csv, S.SHOP_SALES)
+        products, bad_products = read(products_csv, S.PRODUCTS)
+        rejected = bad_sales.select(F.lit("transactions").alias("source"), "raw_line").unionByName(
+            bad_products.select(F.lit("products").alias("source"), "raw_line")
+        )
+        overwrite_slice(rejected.withColumn("run_id", F.lit(run_id)), f"{root}/rejected_lines", "run_id", run_id)
+        unparsed = read_rejected_lines(spark, root, run_id).count()
+        processed, failed = _store_night(spark, tx, products, root, run_id)
+        return LoadResult(read_snapshot(spark, root, run_id), processed, failed + unparsed)
+
+    return _audited(spark, f"{root}/job_runs", ETL_JOB, f"run_id={run_id}", body)
+
+
+def read_rejected_lines(spark: SparkSession, warehouse: str, run_id: str) -> DataFrame:
+    """The lines that :func:`csv_daily_load` set aside in one run: ``source`` and ``raw_line``."""
+    folder = f"{warehouse.rstrip('/')}/rejected_lines"
+    return read_partitions(spark, folder, REJECTED_LINES, "run_id", [run_id]).drop("run_id")
+
+
 def read_snapshot(spark: SparkSession, warehouse: str, run_id: str) -> DataFrame:
     return spark.read.parquet(f"{warehouse.rstrip('/')}/enriched_transactions/run_id={run_id}")
 

@@ -6,7 +6,8 @@ both sides (Spark's CSV writer trims white space by default, and line breaks ins
 need multi-line parsing).  Timestamps are written and read with microseconds.
 
 Multi-line parsing reads each file in one task, so write inputs as many files (the writer
-does, one per partition) to keep reads parallel.
+does, one per partition) to keep reads parallel, or read with ``multi_line=False`` if no field holds a
+line break: large files are then split.
 """
 
 from __future__ import annotations
@@ -76,6 +77,7 @@ def read_csv(
     timestamp_format: str | None = None,
     absent: tuple[str, ...] = (),
     infer_schema: bool = False,
+    multi_line: bool = True,
 ) -> CsvRead:
     """Read header CSV with ``schema``; rows whose fields do not parse go to ``rejected``.
 
@@ -88,7 +90,9 @@ def read_csv(
     ``infer_schema=True`` ignores ``schema`` and lets Spark guess the types (opt-in only: it
     costs an extra pass over the data and the guessed types can change from file to file).
     """
-    options = READ_OPTIONS | ({"timestampNTZFormat": timestamp_format} if timestamp_format else {})
+    options = READ_OPTIONS | {"multiLine": str(multi_line).lower()}
+    if timestamp_format:
+        options["timestampNTZFormat"] = timestamp_format
     if infer_schema:
         raw = spark.read.options(**options).option("inferSchema", "true").csv(path)
         return CsvRead(raw, spark.createDataFrame([], "raw_line string"))

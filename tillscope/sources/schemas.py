@@ -37,6 +37,9 @@ TRANSACTIONS = _schema(
     ("received_at", TimestampNTZType()),
 )
 
+#: A sale as the shop exports it: without the time of arrival.
+SHOP_SALES = StructType([f for f in TRANSACTIONS.fields if f.name != "received_at"])
+
 PRODUCTS = _schema(
     ("product_id", StringType()),
     ("product_name", StringType()),
