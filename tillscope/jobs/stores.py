@@ -15,7 +15,7 @@ from tillscope.functions import literals as L
 from tillscope.jobs.fraud import _SCORED_SQL
 from tillscope.operators import cleaning, history, joins, reports, sales
 from tillscope.plans import loads, stores
-from tillscope.sources import files
+from tillscope.sources import buckets, files
 from tillscope.sources import schemas as S
 from tillscope.sources import tables as T
 
@@ -482,6 +482,34 @@ def run_parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 PARQUET_SNAPSHOT_SQL = _STRICT_SQL + "SELECT * FROM e"
 
 
+PRODUCT_BUCKETS = 8
+
+
+def run_monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and sale rows per known product and calendar month.
+
+    Sales (by month) and catalog are stored in buckets of ``product_id`` first; the join and the sums
+    then work bucket by bucket.  Catalog rows that repeat an id count each on its own.
+    """
+    folder = T.work_folder(spark, "buckets")
+    name = folder.rsplit("-", 1)[-1]
+    tx, products = T.transactions(spark, data_dir), T.products(spark, data_dir)
+    sold = buckets.write_bucketed(
+        tx, f"sales_{name}", f"{folder}/sales", "product_id", PRODUCT_BUCKETS, "transaction_date"
+    )
+    catalog = buckets.write_bucketed(products, f"catalog_{name}", f"{folder}/catalog", "product_id", PRODUCT_BUCKETS)
+    return sales.monthly_product_sales(sold, catalog)
+
+
+MONTHLY_PRODUCT_SALES_SQL = """
+SELECT product_id, p.product_name, p.category, strftime(transaction_date, '%Y-%m') AS export_month,
+       SUM(amount) AS total_sales, COUNT(*) AS transaction_count
+FROM transactions t JOIN products p USING (product_id)
+WHERE transaction_date IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def run_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load rows newer than 2024-12-01 into an empty incremental table; return them."""
     tx_path, _ = _tables(data_dir)

@@ -109,12 +109,17 @@ def daily_top_sellers(tx: DataFrame, products: DataFrame) -> DataFrame:
     Ties go to the smallest value with null first; a winning null is reported as 'N/A'.  Sales
     are counted once per day and product; both winners come from those counts.
     """
-    rows = (
+    counts = (
         tx.filter(F.col("transaction_date").isNotNull())
         .groupBy(F.to_date("transaction_date").alias("report_date"), "product_id")
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .join(products.select("product_id", "category", "product_name"), "product_id")
     )
+    return top_sellers_of(counts, products)
+
+
+def top_sellers_of(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """As :func:`daily_top_sellers`, from the number of sale ``_rows`` per report date and product."""
+    rows = counts.join(products.select("product_id", "category", "product_name"), "product_id")
     cats = _top_value_per_day(rows, "category", "top_category")
     names = _top_value_per_day(rows, "product_name", "top_product")
     return cats.join(names, on="report_date", how="inner").orderBy("report_date")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions import literals as L
 from tillscope.operators.fraud import DEFAULT_K, suspicious_transactions
-from tillscope.operators.ranking import daily_top_sellers
+from tillscope.operators.ranking import daily_top_sellers, top_sellers_of
 
 NOT_AVAILABLE = "N/A"
 
@@ -72,6 +72,30 @@ def daily_report(
         F.lit(True).alias("_has_rows"),
     )
     winners = daily_top_sellers(day_rows.drop("report_date"), products)
+    return _report_rows(wanted, measures, winners, alerts)
+
+
+def report_from_sums(
+    per_product: DataFrame, customers: DataFrame, products: DataFrame, alert_count: DataFrame
+) -> DataFrame:
+    """The same KPIs from sums kept per date, without reading the sales again.
+
+    ``per_product`` holds ``report_date``, ``product_id``, ``sale_rows``, ``transactions`` (ids that are not null),
+    ``amounts`` (amounts that are not null) and ``sales`` (their sum); ``customers`` one row per
+    ``report_date`` and distinct customer.
+    """
+    per_day = per_product.groupBy("report_date").agg(
+        F.sum("sales").alias("total_sales"), F.sum("transactions").alias("total_transactions"), F.sum("amounts").alias("amounts")
+    )
+    buyers = customers.groupBy("report_date").agg(F.count(F.lit(1)).alias("unique_customers"))
+    average = F.when(F.col("amounts") > 0, F.col("total_sales") / F.col("amounts"))
+    measures = per_day.withColumn("avg_ticket", average).drop("amounts").withColumn("_has_rows", F.lit(True))
+    counts = per_product.select("report_date", "product_id", F.col("sale_rows").alias("_rows"))
+    winners = top_sellers_of(counts, products)
+    return _report_rows(per_day.select("report_date"), measures.join(buyers, "report_date", "left"), winners, alert_count)
+
+
+def _report_rows(wanted: DataFrame, measures: DataFrame, winners: DataFrame, alerts: DataFrame) -> DataFrame:
     found = wanted.join(measures, on="report_date", how="left").join(winners, on="report_date", how="left")
     per_date = "report_date" in alerts.columns
     return (

@@ -264,3 +264,16 @@ def repeat_customers(tx: DataFrame, min_days: int = 2) -> DataFrame:
         )
         .orderBy(F.col("purchase_days").desc(), "customer_id")
     )
+
+
+def monthly_product_sales(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue and sale rows per known product and ``export_month``; undated sales are left out.
+
+    On two tables bucketed by ``product_id`` neither the join nor the sums move a row.
+    """
+    return (
+        sold.filter("export_month is not null")
+        .join(products.select("product_id", "product_name", "category"), "product_id")
+        .groupBy("product_id", "product_name", "category", "export_month")
+        .agg(F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("transaction_count"))
+    )
