@@ -10,7 +10,7 @@ import duckdb
 
 from tillscope.sources import schemas as S
 
-INPUT_TABLES = ("transactions", "products", "customers", "job_runs", "alert_reviews")
+INPUT_TABLES = ("transactions", "products", "customers", "job_runs", "alert_reviews", "alert_decisions")
 
 
 def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:

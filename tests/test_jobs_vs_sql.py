@@ -9,9 +9,9 @@ import os
 import pytest
 
 from tests.support import duck_views, matches_sql
-from tillscope.jobs import cleaning, fraud, insights, ranking, sales, stores
+from tillscope.jobs import cleaning, fraud, insights, ranking, reviews, sales, stores
 
-MODULES = (cleaning, fraud, insights, ranking, sales, stores)
+MODULES = (cleaning, fraud, insights, ranking, reviews, sales, stores)
 
 CASES = [
     pytest.param(module, name[len("run_"):], id=name[len("run_"):])

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ``run_<name>`` job of ``tillscope.jobs``, by name."""
-    from tillscope.jobs import cleaning, fraud, insights, ranking, sales, stores
+    from tillscope.jobs import cleaning, fraud, insights, ranking, reviews, sales, stores
 
     jobs = {}
-    for module in (cleaning, sales, ranking, fraud, insights, stores):
+    for module in (cleaning, sales, ranking, fraud, reviews, insights, stores):
         for attr in sorted(dir(module)):
             if attr.startswith("run_"):
                 jobs[attr[len("run_"):]] = getattr(module, attr)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillscope.functions import literals as L
 from tillscope.jobs.fraud import _SCORED_SQL
 from tillscope.operators import cleaning, history, joins, reports, sales
-from tillscope.plans import loads, stores
+from tillscope.plans import daily_customers, loads, restatement, stores
 from tillscope.sources import buckets, files
 from tillscope.sources import schemas as S
 from tillscope.sources import tables as T
@@ -482,6 +482,59 @@ def run_parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 PARQUET_SNAPSHOT_SQL = _STRICT_SQL + "SELECT * FROM e"
 
 
+def run_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the daily reports of 2023 and 2024: as first published, and with late sales."""
+    tx, products = T.transactions(spark, data_dir), T.products(spark, data_dir)
+    path = T.work_folder(spark, "report_versions")
+    return restatement.restate_reports(tx, products, reports.date_span(spark, *REPORT_SPAN), path)
+
+
+REPORT_RESTATEMENT_SQL = f"""
+WITH t AS (
+  SELECT *, CAST(transaction_date AS DATE) AS report_date,
+         received_at >= CAST(transaction_date AS DATE) + INTERVAL 27 HOUR AS late
+  FROM transactions WHERE transaction_date IS NOT NULL
+), days AS (
+  SELECT CAST(d AS DATE) AS report_date, 1 AS version
+  FROM generate_series(DATE '{REPORT_SPAN[0]}', DATE '{REPORT_SPAN[1]}', INTERVAL 1 DAY) g(d)
+  UNION ALL
+  SELECT DISTINCT report_date, 2 FROM t
+  WHERE late AND report_date BETWEEN DATE '{REPORT_SPAN[0]}' AND DATE '{REPORT_SPAN[1]}'
+), v AS (
+  SELECT t.*, version FROM t JOIN days USING (report_date) WHERE version = 2 OR NOT late
+), j AS (
+  SELECT v.report_date, v.version, p.category, p.product_name FROM v JOIN products p USING (product_id)
+), c AS (
+  SELECT report_date, version, category FROM j GROUP BY report_date, version, category
+  QUALIFY row_number() OVER (PARTITION BY report_date, version ORDER BY COUNT(*) DESC, category NULLS FIRST) = 1
+), n AS (
+  SELECT report_date, version, product_name FROM j GROUP BY report_date, version, product_name
+  QUALIFY row_number() OVER (PARTITION BY report_date, version ORDER BY COUNT(*) DESC, product_name NULLS FIRST) = 1
+), m AS (
+  SELECT report_date, version, SUM(amount) AS total_sales, COUNT(transaction_id) AS total_transactions,
+         COUNT(DISTINCT customer_id) AS unique_customers, AVG(amount) AS avg_ticket, TRUE AS found
+  FROM v GROUP BY ALL
+)
+SELECT report_date, version, CASE WHEN found THEN total_sales ELSE 0 END AS total_sales,
+       COALESCE(total_transactions, 0) AS total_transactions, COALESCE(unique_customers, 0) AS unique_customers,
+       CASE WHEN found THEN avg_ticket ELSE 0 END AS avg_ticket,
+       COALESCE(category, 'N/A') AS top_category, COALESCE(product_name, 'N/A') AS top_product
+FROM days LEFT JOIN m USING (report_date, version) LEFT JOIN c USING (report_date, version) LEFT JOIN n USING (report_date, version)
+"""
+
+
+def run_period_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers of every month of 2023 and 2024, of both years and of all, from
+    one stored summary per day."""
+    path = T.work_folder(spark, "daily_customers")
+    daily_customers.add_daily_customers(T.transactions(spark, data_dir), path)
+    starts = F.explode(F.sequence(L.day(REPORT_SPAN[0]), L.day(REPORT_SPAN[1]), F.expr("interval 1 month")))
+    months = spark.range(1).select(starts.alias("start_date")).withColumn("end_date", F.last_day("start_date"))
+    years = spark.createDataFrame([("2023-01-01", "2023-12-31"), ("2024-01-01", "2024-12-31"), REPORT_SPAN], "a string, b string")
+    years = years.select(F.to_date("a").alias("start_date"), F.to_date("b").alias("end_date"))
+    return daily_customers.period_customers(spark, path, months.unionByName(years))
+
+
 PRODUCT_BUCKETS = 8
 
 

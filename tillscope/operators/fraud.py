@@ -35,24 +35,33 @@ def amount_model(rows: DataFrame) -> DataFrame:
     )
 
 
-def score(rows: DataFrame, model: DataFrame, k: float = DEFAULT_K) -> DataFrame:
-    """Add deviation, is_outlier, amount_category and fraud_risk using a one-row model.
+def with_model(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the one-row model as ``_mu`` and ``_sigma``, and ``deviation``: ``|amount - mu| / sigma``, null for
+    a missing or NaN amount and when sigma is null or 0."""
+    m = model.select(F.col("mu").alias("_mu"), F.col("sigma").alias("_sigma"))
+    a = F.col("amount")
+    # The model is exactly one row; broadcasting it is a bounded nested-loop pairing.
+    return rows.join(F.broadcast(m), how="cross").withColumn(
+        "deviation", F.when(~F.isnan(a), F.try_divide(F.abs(a - F.col("_mu")), F.col("_sigma")))
+    )
 
-    ``deviation = |amount - mu| / sigma`` is null for a missing or NaN amount and when sigma is
-    null or 0; ``is_outlier`` is strict and false whenever the deviation is null.
-    """
+
+def outlier(k: float) -> Column:
+    """Whether a row of :func:`with_model` lies more than ``k`` deviations from the mean: strict, and
+    false whenever the deviation is null."""
     if k is None or k < 0:
         raise ValueError("k must be a non-negative number")
+    a, mu, far = F.col("amount"), F.col("_mu"), F.lit(float(k)) * F.col("_sigma")
+    return F.col("deviation").isNotNull() & F.coalesce((a < mu - far) | (a > mu + far), F.lit(False))
+
+
+def score(rows: DataFrame, model: DataFrame, k: float = DEFAULT_K) -> DataFrame:
+    """Add deviation, is_outlier, amount_category and fraud_risk using a one-row model; see
+    :func:`with_model` and :func:`outlier`."""
     a = F.col("amount")
-    mu, sigma = F.col("_mu"), F.col("_sigma")
-    deviation = F.when(~F.isnan(a), F.try_divide(F.abs(a - mu), sigma))
-    outside = (a < mu - F.lit(float(k)) * sigma) | (a > mu + F.lit(float(k)) * sigma)
-    m = model.select(F.col("mu").alias("_mu"), F.col("sigma").alias("_sigma"))
-    # The model is exactly one row; broadcasting it is a bounded nested-loop pairing.
     return (
-        rows.join(F.broadcast(m), how="cross")
-        .withColumn("deviation", deviation)
-        .withColumn("is_outlier", F.col("deviation").isNotNull() & F.coalesce(outside, F.lit(False)))
+        with_model(rows, model)
+        .withColumn("is_outlier", outlier(k))
         .withColumn("amount_category", rules.amount_band(a))
         .withColumn("fraud_risk", rules.fraud_risk(a, F.col("quantity")))
         .drop("_mu", "_sigma")

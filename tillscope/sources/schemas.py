@@ -80,12 +80,21 @@ ALERT_REVIEWS = _schema(
     ("note", StringType()),
 )
 
+ALERT_DECISIONS = _schema(
+    ("decision_id", LongType()),
+    ("alert_id", StringType()),
+    ("reviewer", StringType()),
+    ("decided_at", TimestampNTZType()),
+    ("verdict", StringType()),
+)
+
 INPUTS: dict[str, StructType] = {
     "transactions": TRANSACTIONS,
     "products": PRODUCTS,
     "customers": CUSTOMERS,
     "job_runs": JOB_RUNS,
     "alert_reviews": ALERT_REVIEWS,
+    "alert_decisions": ALERT_DECISIONS,
 }
 
 TRANSACTION_COLUMNS = TRANSACTIONS.fieldNames()
