@@ -15,7 +15,8 @@ import tokenizers
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 #: From this many white-space characters in a row on, the fast encoder may run out of stack.
-LONG_GAP = re.compile(r"\s{10000}")
+GAP = 10_000
+LONG_GAP = re.compile(rf"\s{{{GAP}}}")
 
 
 class Vocabulary:
@@ -44,7 +45,7 @@ class Vocabulary:
 
     def encode(self, text: str, special: bool = False) -> list[int]:
         """The ids of ``text``; with ``special``, the end-of-text string inside it is one id."""
-        if LONG_GAP.search(text):
+        if len(text) >= GAP and LONG_GAP.search(text):
             return self.slow(special).encode(text, add_special_tokens=False).ids
         return self.fast.encode(text, allowed_special="all") if special else self.fast.encode_ordinary(text)
 
