@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tests.support import products_frame, rows_of, same_rows, ts, tx_frame
-from tillscope.operators import cases, reports
+from tillscope.operators import cases, reports, triage
 from tillscope.plans import daily_customers, restatement
 from tillscope.sources import schemas as S
 
@@ -35,6 +35,27 @@ def test_backtest(spark):
     assert found["ALTO_RIESGO"] == (0, 0, 0, None, 0.0)
 
 
+def test_triage_learns_from_earlier_verdicts(spark):
+    """Made-up alerts: frauds cost more than the catalog says.  Later verdicts change nothing."""
+    products = products_frame(spark, [("P1", "Lamp", "Home", 100.0, 3), ("P1", "Lamp", "Home", 90.0, 3), ("P2", None, None, None, None)])
+    price = lambda k: 2500.0 if k % 3 == 0 else 2000.0
+    rows = [sale(f"T{k:03}", price(k), "2024-01-01 11:00:00") for k in range(120)]
+    rows += [sale("T900", None, "2024-01-01 11:00:00", date=None, customer=None, product=None), sale("T901", 3000.0, "2024-01-01 11:00:00", product="P2")]
+    tx, cutoff = tx_frame(spark, rows), ts("2024-03-01 00:00:00")
+    said = [(k, f"T{k:03}#1", "a", ts("2024-02-01 00:00:00"), "legitimate" if k % 3 else "fraud") for k in range(60)]
+    later = [(100 + k, f"T{k:03}#1", "a", cutoff, "fraud") for k in range(50, 90)]
+    run = lambda rows: triage.alert_triage(tx, products, spark.createDataFrame(rows, S.ALERT_DECISIONS), cutoff).collect()
+    found = run(said)
+    waiting = {r.alert_id for r in cases.flagged_cases(tx).collect()} - {d[1] for d in said}
+    assert len(found) == len(waiting) and {r.alert_id for r in found} == waiting
+    assert all(0 <= r.fraud_score <= 1 for r in found)
+    assert found == sorted(found, key=lambda r: (-r.fraud_score, r.alert_id))
+    score = {r.alert_id: r.fraud_score for r in found}
+    assert min(score[f"T{k:03}#1"] for k in range(60, 120, 3)) > max(score[f"T{k:03}#1"] for k in range(61, 120, 3))
+    assert run(said + later) == found
+    assert {r.fraud_score for r in run([d for d in said if d[4] == "fraud"])} == {0.5}
+
+
 def test_versions_are_kept(spark, scratch):
     products = products_frame(spark, [("P1", "Lamp", "Home", 9.0, 3)])
     on_time, late = sale("T1", 10.0, "2024-01-02 02:59:59"), sale("T2", 5.0, "2024-01-02 03:00:00")

@@ -6,12 +6,16 @@ over views named after the input tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.fraud import _SCORED_SQL
-from tillscope.operators import cases
+from tillscope.operators import cases, triage
 from tillscope.sources import tables as T
 
+TRIAGE_CUTOFF = dt.datetime(2024, 7, 1)
+
 _CASES_SQL = _SCORED_SQL + r"""
 , numbered AS (
   SELECT *, transaction_id || '#' || row_number() OVER (PARTITION BY transaction_id ORDER BY
@@ -62,3 +66,9 @@ SELECT rule, COUNT(*) FILTER (WHERE hit) AS flagged, COUNT(*) FILTER (WHERE hit
        COUNT(*) FILTER (WHERE hit AND verdict = 'fraud') / NULLIF(COUNT(*) FILTER (WHERE verdict = 'fraud'), 0) AS recall
 FROM hits GROUP BY rule
 """
+
+
+def run_alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts still undecided in July 2024, ranked by what the verdicts until then say of fraud."""
+    tx, products = T.transactions(spark, data_dir), T.products(spark, data_dir)
+    return triage.alert_triage(tx, products, T.read_table(spark, data_dir, "alert_decisions"), TRIAGE_CUTOFF)

@@ -41,8 +41,8 @@ def verdicts(decisions: DataFrame) -> DataFrame:
     return said.groupBy("alert_id").agg(F.max_by("verdict", moment).alias("verdict"))
 
 
-def alert_cases(tx: DataFrame, decisions: DataFrame, k: float = fraud.DEFAULT_K) -> DataFrame:
-    """Every fraud alert with its case id, whether it was decided on, and its current verdict.
+def flagged_cases(tx: DataFrame, k: float = fraud.DEFAULT_K) -> DataFrame:
+    """Every fraud alert: the cases that are flagged, with their case id and score columns.
 
     The outlier model covers all rows.  Only transaction ids with a flagged row are numbered, so the
     sort is over few rows.
@@ -50,9 +50,13 @@ def alert_cases(tx: DataFrame, decisions: DataFrame, k: float = fraud.DEFAULT_K)
     model = fraud.amount_model(tx)
     flagged = fraud.score(tx, model, k).filter(fraud.is_flagged())
     numbered = cases(tx.join(flagged.select("transaction_id").distinct(), "transaction_id", "left_semi"))
-    alerts = fraud.score(numbered, model, k).filter(fraud.is_flagged())
+    return fraud.score(numbered, model, k).filter(fraud.is_flagged())
+
+
+def alert_cases(tx: DataFrame, decisions: DataFrame, k: float = fraud.DEFAULT_K) -> DataFrame:
+    """Every fraud alert with its case id, whether it was decided on, and its current verdict."""
     decided = verdicts(decisions).withColumn("reviewed", F.lit(True))
-    return alerts.join(decided, "alert_id", "left").select(
+    return flagged_cases(tx, k).join(decided, "alert_id", "left").select(
         "alert_id", "transaction_id", "customer_id", "amount", F.col("fraud_risk").alias("risk_level"),
         F.coalesce("reviewed", F.lit(False)).alias("reviewed"), "verdict",
     )
