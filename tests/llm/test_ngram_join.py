@@ -6,10 +6,11 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tillscope.llm import words
-from tillscope.llm.ngram_join import similar_documents
+from tillscope.llm.ngram_join import _blocks, similar_documents
 
 
 def shingles(text):
@@ -78,3 +79,25 @@ def test_word_fingerprints(monkeypatch, lower):
         for value, part in zip(prints.tolist(), parts):
             assert seen.setdefault(part, value) == value
     assert len(set(seen.values())) == len(seen)
+
+
+def test_unrelated_sets_do_not_meet():
+    """Of all pairs of random sets, fewer than 1 in 10,000 share a key, whatever their size."""
+    random_sets = np.random.default_rng(4)
+    for size in (1, 2, 3, 4, 5, 8, 12, 16, 31, 32, 33, 64, 100, 200, 400, 1000):
+        keys = np.concatenate([np.unique(_blocks(random_sets.integers(0, 2**64, size, np.uint64), 80)) for _ in range(1000)])
+        _, counts = np.unique(keys, return_counts=True) if len(keys) else (keys, np.zeros(1))
+        assert (counts * (counts - 1) // 2).sum() < 50
+
+
+def test_linked_sets_share_a_key():
+    """Random sets at the threshold: as many shingles changed, added or missing as a link allows."""
+    pick = np.random.default_rng(6)
+    for _ in range(20_000):
+        size = int(pick.integers(4, 90))
+        base = pick.integers(0, 2**64, 2 * size, np.uint64)
+        common = int(pick.integers(-(-4 * size // 5), size + 1))
+        more = int(pick.integers(0, max(1, common * 5 // 4 - size + 1)))
+        a, b = np.sort(base[:size]), np.sort(np.concatenate([base[:common], base[size : size + more]]))
+        if 100 * common >= 80 * (size + more) and len(a) + len(b) > 2 * common:
+            assert np.intersect1d(_blocks(a, 80), _blocks(b, 80)).size

@@ -58,12 +58,22 @@ def _parity(shingles: np.ndarray) -> bytes:
     return np.packbits((cells & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
+def _most_apart(size: int, largest: int, percent: int) -> int:
+    """Most shingles in which a set of ``size`` may differ from a linked one of up to ``largest``.
+
+    The bound rises with every second shingle only, so the last two sizes decide.
+    """
+    return max(_apart(size, largest, percent), _apart(size, largest - 1, percent))
+
+
 def _blocks(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of a set: fingerprints of its column blocks.
+    """Join keys of a set: fingerprints of its column blocks that hold shingles.
 
     Sets are compared within size levels that double; a set near the upper end of its level also
-    takes part in the next.  Blocks of one shingle or none are left out while the number of larger
-    ones proves that a linked set shares one of those.
+    takes part in the next.  A set that differs from every linked one in fewer shingles than it has
+    blocks shares one of these with it.  Blocks of one shingle are left out while that holds for the larger
+    ones alone.  A small set may have too few blocks; two of those share one of their first shingles in
+    the order of a hash, which are keys of their own.  Sets that only link with equal ones have no keys.
     """
     size = len(shingles)
     level = size.bit_length()
@@ -72,6 +82,9 @@ def _blocks(shingles: np.ndarray, percent: int) -> np.ndarray:
         largest = min(100 * size // percent, 2**at - 1)
         if largest < 2 ** (at - 1) or (at > level and largest < 2**level):
             continue
+        apart = _most_apart(size, largest, percent)
+        if apart < 1:
+            continue
         blocks = int(_apart(2**at, 2**at, percent) * 1.15) + 2
         block = (shingles % np.uint64(blocks)).astype(np.int64)
         filled = np.bincount(block, minlength=blocks)
@@ -79,8 +92,11 @@ def _blocks(shingles: np.ndarray, percent: int) -> np.ndarray:
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(mix(shingles[np.argsort(block, kind="stable")] + np.uint64(at)), out=sums[1:])
         used = filled >= 2
-        if used.sum() <= _apart(size, largest, percent) + 1:
-            used[:] = True
+        if used.sum() <= apart:
+            used = filled >= 1
+        if used.sum() <= apart:
+            first = np.sort(mix(shingles ^ _SALT))[: size - -(-percent * size // 100) + 1]
+            found.append(mix(first + np.uint64(at)))
         which = np.flatnonzero(used)
         keys = sums[ends[which]] - sums[ends[which] - filled[which]]
         found.append(mix(keys + which.astype(np.uint64) * _SALT + np.uint64(at)))
