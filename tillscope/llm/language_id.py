@@ -9,6 +9,7 @@ many pieces of text are parsed side by side with NumPy, one character of each at
 from __future__ import annotations
 
 import functools
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -23,9 +24,9 @@ from tillscope.llm.compression_quality import fold
 
 REFERENCE_TEXTS = 100  # labelled texts per language that lend a piece to its reference
 PIECE_CHARS = 200
-LANE = 256  # characters parsed in one go; a phrase ends at this border
+LANE = 512  # symbols parsed side by side; phrases go on across this border
 BATCH_CHARS = 1 << 21
-ALPHABET = 64  # symbols: border, other, and the most frequent characters of the references
+FREQUENT = 60  # letters with a symbol of their own; each rarer one is spelled with two
 UNKNOWN = "und"
 
 
@@ -65,54 +66,93 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 
 
 class CrossParser:
-    """Counts the phrases of texts in each of several reference texts."""
+    """Counts the phrases of texts in each of several reference texts.
+
+    Symbol 0 is the end of a text and 1 any character that no reference has.  The most frequent letters
+    of the references follow.  All others are spelled with a first and a second symbol, so that large
+    scripts keep every letter apart in a small table.
+    """
 
     def __init__(self, references: dict[str, str]):
         self.languages = sorted(references)
         letters = Counter("".join(references.values()))
-        frequent = sorted(letters, key=lambda c: (-letters[c], c))[: ALPHABET - 2]
-        self.codes = np.ones(0x110000, np.uint8)  # 1 is any character that no reference has
-        for k, letter in enumerate(frequent):
+        ordered = sorted(letters, key=lambda c: (-letters[c], c))
+        rare = ordered[FREQUENT:]
+        side = math.isqrt(max(len(rare) - 1, 0)) + 1 if rare else 0
+        self.codes = np.ones(0x110000, np.uint16)
+        self.seconds = np.zeros(0x110000, np.uint16)  # 0: the letter has one symbol
+        for k, letter in enumerate(ordered[:FREQUENT]):
             self.codes[ord(letter)] = k + 2
+        for k, letter in enumerate(rare):
+            self.codes[ord(letter)] = FREQUENT + 2 + k // side
+            self.seconds[ord(letter)] = FREQUENT + 2 + side + k % side
+        self.spelled = bool(rare)
+        self.symbols = FREQUENT + 2 + 2 * side
         self.tables = [self._table(references[name]) for name in self.languages]
 
     def encode(self, text: str) -> np.ndarray:
-        return self.codes[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        first = self.codes[points]
+        if not self.spelled:
+            return first
+        both = np.column_stack([first, self.seconds[points]]).ravel()
+        return both[both > 0]
 
     def _table(self, reference: str) -> np.ndarray:
         """Next state (as its row's offset) and, in the lowest bit, whether a new phrase begins."""
         moves = suffix_automaton(self.encode(reference).tolist())
-        first = np.ones(ALPHABET, np.int32)  # unknown characters are phrases of their own
+        first = np.ones(self.symbols, np.int32)  # unknown characters are phrases of their own
         for code, to in moves[0].items():
-            first[code] = to * ALPHABET * 2 + 1
+            first[code] = to * self.symbols * 2 + 1
         table = np.tile(first, (len(moves), 1))
         for state, found in enumerate(moves[1:], 1):
             for code, to in found.items():
-                table[state, code] = to * ALPHABET * 2
-        table[:, 0] = 0  # after the text's end
+                table[state, code] = to * self.symbols * 2
+        table[:, 0] = np.arange(len(moves), dtype=np.int32) * self.symbols * 2  # after the text's end
         return table.ravel()
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Phrases by text and language."""
         codes = [self.encode(t) for t in texts]
-        lanes = np.array([-(-len(c) // LANE) for c in codes])
-        grid = np.zeros((int(lanes.sum()), LANE), np.uint8)
+        lanes = np.array([-(-len(c) // LANE) for c in codes], np.int64)
+        grid = np.zeros((int(lanes.sum()), LANE), np.int32)
         row = 0
         for c, n in zip(codes, lanes.tolist(), strict=True):
             grid[row : row + n].ravel()[: len(c)] = c
             row += n
-        columns = np.ascontiguousarray(grid.T).astype(np.int32)
+        columns = np.ascontiguousarray(grid.T)
         owner = np.repeat(np.arange(len(texts)), lanes)
+        later = np.flatnonzero(owner[1:] == owner[:-1]) + 1  # lanes that go on with a text
         found = []
         for table in self.tables:
-            state, phrases = np.zeros(len(grid), np.int32), np.zeros(len(grid), np.int32)
-            for column in columns:
-                step = table.take(state + column)
-                phrases += step & 1
-                state = step >> 1
+            steps = np.zeros((LANE + 1, len(grid)), np.int32)
+            for k, column in enumerate(columns):
+                np.take(table, (steps[k] >> 1) + column, out=steps[k + 1])
+            phrases = (steps[1:] & 1).sum(axis=0)
+            self._join_lanes(table, grid, steps, phrases, later)
             found.append(np.bincount(owner, phrases, len(texts)))
         return np.array(found).T
 
+    @staticmethod
+    def _join_lanes(table: np.ndarray, grid: np.ndarray, steps: np.ndarray, phrases: np.ndarray, later: np.ndarray) -> None:
+        """Parse lanes again from the state in which the lane before ended, until both ways agree.
+
+        That is seldom more than a few phrases.
+        """
+        move, symbol, step = memoryview(table), memoryview(grid), memoryview(steps)
+        for lane in later.tolist():
+            at = step[LANE, lane - 1] >> 1
+            change = 0
+            for k in range(LANE):
+                new, old = move[at + symbol[lane, k]], step[k + 1, lane]
+                change += (new & 1) - (old & 1)
+                at = new >> 1
+                if at == old >> 1:
+                    break
+            else:
+                step[LANE, lane] = at << 1
+            phrases[lane] += change
+
 
 @functools.lru_cache(2)
 def _parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
