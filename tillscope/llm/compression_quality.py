@@ -100,11 +100,13 @@ def compression_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, thre
     sample = tables.stored(docs.join(F.broadcast(picked), "doc_id"), "sample-texts")
 
     start = F.pmod("turn", F.greatest(F.length("text") - PIECE_CHARS, F.lit(1))).cast("int") + 1
+    # stored on their own: a sorted limit would collect the whole texts before cutting them
+    cut = sample.filter(F.length("text") > 0).select("quality", "turn", F.substring("text", start, F.lit(PIECE_CHARS)).alias("piece"))
+    cut = tables.stored(cut, "pieces")
     pieces: dict[int, bytes] = {}
     edges: dict[int, int] = {}
     for quality in (1, 0):
-        one = sample.filter((F.col("quality") == quality) & (F.length("text") > 0)).orderBy("turn").limit(DICTIONARY_TEXTS)
-        rows = one.select("turn", F.substring("text", start, F.lit(PIECE_CHARS)).alias("piece")).collect()
+        rows = cut.filter(F.col("quality") == quality).orderBy("turn").limit(DICTIONARY_TEXTS).collect()
         data, used = [], 0
         for row in rows[: max(1, len(rows) // 2)] if len(rows) < DICTIONARY_TEXTS else rows:
             if used < DICTIONARY_BYTES:
