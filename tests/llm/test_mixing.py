@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tillscope.llm.mixing import mix_documents
+from tillscope.llm.mixing import mix_documents, mixture_shares
 
 
 def test_targets_are_met(spark):
@@ -16,10 +16,14 @@ def test_targets_are_met(spark):
     docs = spark.createDataFrame([(k, t, 0.5) for k, t, _ in rows] + [(-1, None, 0.1), (-2, "", None)], "doc_id long, text string, rate double")
     domains = spark.createDataFrame([(k, d) for k, _, d in rows if k % 3], "doc_id long, domain string")
     targets = {"a": 0.3, "b": 0.3, "c": 0.4}
-    found = mix_documents(docs, domains, targets, max_rate=4.0).collect()
+    rated = mix_documents(docs, domains, targets, max_rate=4.0)
+    found = rated.collect()
     assert len(found) == 1502 and all(0 <= r.rate <= 4 and abs(r.copies - r.rate) < 1 for r in found)
     totals = [sum(r.tokens * r.rate * r.posterior[k] for r in found) for k in range(3)]
     assert all(abs(t / sum(totals) - w) < 0.01 for t, w in zip(totals, targets.values()))
+    shares = {r.domain: r for r in mixture_shares(rated, targets).collect()}
+    assert all(abs(shares[k].expected - w) < 0.01 and shares[k].target == w for k, w in targets.items())
+    assert abs(sum(r.available for r in shares.values()) - 1) < 1e-6
     used = {k: 0 for k in "abc"}
     for r in found:
         if r.doc_id >= 0:

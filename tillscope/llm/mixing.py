@@ -118,6 +118,27 @@ def mix_documents(
     return scored.withColumn("rate", _rate(prices, max_rate)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
+def mixture_shares(rated: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """How far the result of :func:`mix_documents` meets the targets: ``domain, target, available, expected``.
+
+    ``available`` is the domain's share of all tokens, ``expected`` its share at the fitted rates.  A domain
+    with fewer tokens than its target asks for stays below it.
+    """
+    names = list(targets)
+    sums = [F.sum(F.col("tokens") * r * F.element_at("posterior", k + 1)) for r in (F.lit(1.0), F.col("rate")) for k in range(len(names))]
+    totals = rated.agg(F.array(*sums).alias("sums"), F.sum("tokens").alias("all"), F.sum(F.col("tokens") * F.col("rate")).alias("used"))
+    rows = [
+        F.struct(
+            F.lit(name).alias("domain"),
+            F.lit(targets[name] / sum(targets.values())).alias("target"),
+            F.try_divide(F.element_at("sums", k + 1), "all").alias("available"),
+            F.try_divide(F.element_at("sums", len(names) + k + 1), "used").alias("expected"),
+        )
+        for k, name in enumerate(names)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def run_mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate the whole ``documents`` table towards :data:`TARGETS`."""
     domains = labelled_domains(tables.documents(spark, data_dir, "labels"))
