@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import fraud
+from tillscope.plans import arrival_screen
 from tillscope.sources import tables as T
 
 K = 3.0
@@ -161,6 +162,41 @@ SELECT * FROM f WHERE is_outlier OR fraud_risk IN ('MEDIO_RIESGO', 'ALTO_RIESGO'
 """
 
 
+def run_arrival_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale that looked suspicious on the day it arrived, judged by the amounts of earlier days only."""
+    return arrival_screen.screen_arrivals(T.transactions(spark, data_dir), T.work_folder(spark, "amount_moments"), K)
+
+
+ARRIVAL_SCREEN_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT CAST(received_at AS DATE) AS day FROM transactions
+), m AS (
+  SELECT day, AVG(amount) AS mu, STDDEV_SAMP(amount) AS sigma
+  FROM days JOIN transactions ON CAST(received_at AS DATE) < day AND NOT isnan(amount)
+  GROUP BY day
+), s AS (
+  SELECT t.*,
+    CASE WHEN isnan(t.amount) THEN NULL ELSE abs(t.amount - m.mu) / NULLIF(m.sigma, 0) END AS deviation,
+    m.mu, m.sigma
+  FROM transactions t LEFT JOIN m ON CAST(t.received_at AS DATE) = m.day
+), f AS (
+  SELECT s.* EXCLUDE (mu, sigma),
+    COALESCE(deviation IS NOT NULL AND (amount < mu - {K} * sigma OR amount > mu + {K} * sigma), FALSE)
+      AS is_outlier,
+    CASE WHEN amount IS NULL THEN 'DESCONOCIDO' WHEN amount < 50 THEN 'BAJO'
+      WHEN amount < 200 THEN 'MEDIO' WHEN amount < 500 THEN 'ALTO' ELSE 'MUY_ALTO' END
+      AS amount_category,
+    CASE WHEN amount IS NULL OR quantity IS NULL THEN 'DESCONOCIDO'
+      WHEN NOT isnan(amount) AND amount > 1000 AND quantity > 10 THEN 'ALTO_RIESGO'
+      WHEN (NOT isnan(amount) AND amount > 1000) OR quantity > 10 THEN 'MEDIO_RIESGO'
+      ELSE 'BAJO_RIESGO' END AS fraud_risk,
+    mu, sigma
+  FROM s
+)
+SELECT * FROM f WHERE is_outlier OR fraud_risk IN ('MEDIO_RIESGO', 'ALTO_RIESGO')
+"""
+
+
 def run_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per registered customer id."""
     return fraud.customer_profile(T.transactions(spark, data_dir), T.customers(spark, data_dir), K)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillscope.functions import literals as L
 from tillscope.jobs.fraud import _SCORED_SQL
 from tillscope.operators import cleaning, history, joins, reports, sales
-from tillscope.plans import daily_customers, loads, restatement, stores
+from tillscope.plans import changed_dates, daily_customers, loads, restatement, stores
 from tillscope.sources import buckets, files
 from tillscope.sources import schemas as S
 from tillscope.sources import tables as T
@@ -535,6 +535,31 @@ def run_period_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_customers.period_customers(spark, path, months.unionByName(years))
 
 
+def run_sales_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales reports stored in July 2024 and brought up to date at the end of the year: only dates with sales
+    received since then are computed again, which their ``created_at`` shows."""
+    tx, products = T.transactions(spark, data_dir), T.products(spark, data_dir)
+    path = T.work_folder(spark, "sales_reports")
+    changed_dates.refresh_sales_reports(tx.filter(F.col("received_at") < L.ts(MID_SNAPSHOT)), products, MID_SNAPSHOT, path)
+    return changed_dates.refresh_sales_reports(tx, products, AS_OF, path)
+
+
+SALES_REPORTS_REFRESH_SQL = f"""
+WITH t AS (
+  SELECT *, CAST(transaction_date AS DATE) AS report_date FROM transactions WHERE transaction_date IS NOT NULL
+), days AS (
+  SELECT report_date, CASE WHEN bool_or(received_at >= TIMESTAMP '{MID_SNAPSHOT}') THEN TIMESTAMP '{AS_OF}'
+                           ELSE TIMESTAMP '{MID_SNAPSHOT}' END AS created_at
+  FROM t GROUP BY report_date
+)
+SELECT report_date, p.category, t.region, SUM(t.amount) AS total_sales, SUM(t.quantity) AS total_quantity,
+       COUNT(t.transaction_id) AS transaction_count, AVG(t.amount) AS avg_ticket,
+       COUNT(DISTINCT t.customer_id) AS unique_customers, created_at
+FROM t JOIN products p ON t.product_id = p.product_id JOIN days USING (report_date)
+GROUP BY report_date, p.category, t.region, created_at
+"""
+
+
 PRODUCT_BUCKETS = 8
 
 

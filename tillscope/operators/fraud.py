@@ -39,11 +39,13 @@ def with_model(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the one-row model as ``_mu`` and ``_sigma``, and ``deviation``: ``|amount - mu| / sigma``, null for
     a missing or NaN amount and when sigma is null or 0."""
     m = model.select(F.col("mu").alias("_mu"), F.col("sigma").alias("_sigma"))
-    a = F.col("amount")
     # The model is exactly one row; broadcasting it is a bounded nested-loop pairing.
-    return rows.join(F.broadcast(m), how="cross").withColumn(
-        "deviation", F.when(~F.isnan(a), F.try_divide(F.abs(a - F.col("_mu")), F.col("_sigma")))
-    )
+    return rows.join(F.broadcast(m), how="cross").withColumn("deviation", _deviation())
+
+
+def _deviation() -> Column:
+    a = F.col("amount")
+    return F.when(~F.isnan(a), F.try_divide(F.abs(a - F.col("_mu")), F.col("_sigma")))
 
 
 def outlier(k: float) -> Column:
@@ -58,13 +60,17 @@ def outlier(k: float) -> Column:
 def score(rows: DataFrame, model: DataFrame, k: float = DEFAULT_K) -> DataFrame:
     """Add deviation, is_outlier, amount_category and fraud_risk using a one-row model; see
     :func:`with_model` and :func:`outlier`."""
+    return score_by_row_model(with_model(rows, model), k).drop("_mu", "_sigma")
+
+
+def score_by_row_model(rows: DataFrame, k: float = DEFAULT_K) -> DataFrame:
+    """Add the four score columns to rows that carry their own model in ``_mu`` and ``_sigma``."""
     a = F.col("amount")
     return (
-        with_model(rows, model)
+        rows.withColumn("deviation", _deviation())
         .withColumn("is_outlier", outlier(k))
         .withColumn("amount_category", rules.amount_band(a))
         .withColumn("fraud_risk", rules.fraud_risk(a, F.col("quantity")))
-        .drop("_mu", "_sigma")
     )
 
 
