@@ -83,6 +83,17 @@ def test_compression_score(spark):
     assert compression_quality(docs.filter("false"), marks).count() == 0
 
 
+def test_held_out_labels_do_not_matter(spark):
+    rows, labels = invented()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    turned = [(k, 1 - quality if zlib.crc32(str(k).encode()) % 5 == 0 else quality) for k, quality in labels]
+    one, other = (
+        {r.doc_id: r.score for r in compression_quality(docs, spark.createDataFrame(marks, "doc_id long, quality int")).collect()}
+        for marks in (labels, turned)
+    )
+    assert turned != labels and one == other and len(set(one.values())) > 100
+
+
 def test_long_texts_are_judged_whole():
     """A text of any length differs as much between the dictionaries as its kind does in short texts."""
     rows, labels = invented(3000)

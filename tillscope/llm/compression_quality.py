@@ -22,7 +22,7 @@ from tillscope.llm import tables
 
 LEVEL = 3
 DICTIONARY_BYTES = 256_000
-BLOCK_BYTES = 2_000
+BLOCK_BYTES = 1_000  # by cross-validation outside the held-out fold; with 500, long texts differ less than short ones
 PIECE_CHARS = 1_000
 DICTIONARY_TEXTS = 400  # labelled texts per class that lend a piece to the dictionaries
 CALIBRATION_TEXTS = 4_000  # labelled texts per class, at most, that the scale is fitted on
