@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from tests.support import rows_of, same_rows, tx_frame
+from tests.support import plan_text, rows_of, same_rows, tx_frame
 from tillscope.functions.literals import epoch_micros
 from tillscope.operators import bursts, fraud
 
@@ -55,6 +55,13 @@ def test_bursts_match_brute_force_across_chunks(spark):
     assert same_rows(rows_of(bursts.duplicate_bursts(tx_frame(spark, rows))), want)
 
 
+def test_rows_are_shuffled_once(spark, scratch):
+    """All rows meet once per day; later exchanges only move the few that may belong to a burst."""
+    tx_frame(spark, _random_rows(4)).write.parquet(scratch)
+    plan = plan_text(bursts.duplicate_bursts(spark.read.parquet(scratch)))
+    assert "Join" not in plan and plan.count("\nArguments: hashpartitioning") <= 4, plan
+
+
 def test_gap_is_inclusive(spark):
     t = dt.datetime(2024, 1, 1, 10, 0)
     rows = [("A", "C", "P", 1, 1.0, t), ("B", "C", "P", 1, 1.0, t + dt.timedelta(minutes=10)),

@@ -2,15 +2,11 @@
 
 A burst is a maximal run of rows of one (customer, product, amount) key in which each row is
 at most ``gap`` after the previous one.  This is a gap-and-island computation, done so that a
-hot key never lands in one task:
-
-1. rows are windowed per (key, time chunk) (an hour by default) to find each row's previous
-   and next row inside its chunk;
-2. a small table with one row per (key, chunk) holds the chunk's first and last time and its
-   number of burst starts; a window over it (rows per key = chunks, bounded by the covered
-   time span) supplies the neighbours across chunk edges and each chunk's burst-number offset;
-3. rows get their global burst number from the chunk offset plus a running count inside the
-   chunk, and bursts are aggregated.
+hot key never lands in one task and every row is shuffled once:
+
+1. rows meet per (key, time chunk) (a day by default), where neighbours within ``gap`` form runs; a row
+   without one is dropped, unless a neighbour could lie beyond the chunk's edge;
+2. runs near an edge, at most two per key and chunk, meet per key and are joined across edges.
 """
 
 from __future__ import annotations
@@ -18,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.literals import epoch_micros
@@ -26,6 +22,7 @@ from tillscope.functions.literals import epoch_micros
 BURST_KEYS = ("customer_id", "product_id", "amount")
 DEFAULT_GAP = dt.timedelta(minutes=10)
 DEFAULT_CHUNK = dt.timedelta(hours=1)
+BURST_CHUNK = dt.timedelta(days=1)
 
 
 def _us(delta: dt.timedelta) -> int:
@@ -94,45 +91,63 @@ def with_neighbour_times(
     )
 
 
+def complete_charges(tx: DataFrame) -> DataFrame:
+    """What bursts are made of: the rows with a full key and a date, without other columns."""
+    needed = [*BURST_KEYS, "transaction_date"]
+    return tx.filter(" and ".join(f"{c} is not null" for c in needed)).select(*needed, "transaction_id")
+
+
+def chunk_of(time: Column, chunk: dt.timedelta = BURST_CHUNK) -> Column:
+    """Number of the time chunk that a time in epoch microseconds lies in."""
+    return F.floor(time / F.lit(_us(chunk))).cast("bigint")
+
+
 def duplicate_bursts(
-    tx: DataFrame, gap: dt.timedelta = DEFAULT_GAP, chunk: dt.timedelta = DEFAULT_CHUNK
+    tx: DataFrame, gap: dt.timedelta = DEFAULT_GAP, chunk: dt.timedelta = BURST_CHUNK
 ) -> DataFrame:
     """One row per burst with at least two rows: keys, first and last time, row count and the
     sorted ids (repeats kept).  Rows missing a key or a date are ignored."""
-    keys = list(BURST_KEYS)
-    rows = tx.filter(
-        F.col("customer_id").isNotNull()
-        & F.col("product_id").isNotNull()
-        & F.col("amount").isNotNull()
-        & F.col("transaction_date").isNotNull()
-    ).select(*keys, "transaction_date", "transaction_id")
-    timed = with_neighbour_times(keep_repeated_keys(rows, keys), keys, chunk=chunk)
-    starts = timed.withColumn(
-        "_start",
-        (F.col("_prev_t").isNull() | ((F.col("_t") - F.col("_prev_t")) > F.lit(_us(gap)))).cast("int"),
-    )
-    per_chunk = starts.groupBy(*keys, "_chunk").agg(F.sum("_start").alias("_n_starts"))
-    by_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(
-        *keys, "_chunk", F.coalesce(F.sum("_n_starts").over(by_chunk), F.lit(0)).alias("_offset")
-    )
-    # Rows at the same instant may come in any order; only the first of them can start a
-    # burst, so the start is put first among equal times before counting.
-    inside = (
-        Window.partitionBy(*keys, "_chunk")
-        .orderBy("_t", F.col("_start").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return bursts_in_chunks(complete_charges(tx).withColumn("_chunk", chunk_of(epoch_micros("transaction_date"), chunk)), gap, chunk)
+
+
+def bursts_in_chunks(charges: DataFrame, gap: dt.timedelta, chunk: dt.timedelta) -> DataFrame:
+    """As :func:`duplicate_bursts`, from complete charges with the ``_chunk`` of their time."""
+    keys, near = list(BURST_KEYS), F.lit(_us(gap))
+    opens, closes = F.col("_chunk") * F.lit(_us(chunk)), (F.col("_chunk") + 1) * F.lit(_us(chunk))
+
+    def numbered(rows: DataFrame, part: str, first: str, last: str, out: str) -> DataFrame:
+        """Number the runs of each (key, ``part``): a new one starts more than ``gap`` after the last."""
+        order = Window.partitionBy(*keys, part).orderBy(first)
+        new = F.coalesce(F.col(first) - F.lag(last).over(order) > near, F.lit(True)).cast("int")
+        return rows.withColumn("_new", new).withColumn(
+            out, F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+
+    order = Window.partitionBy(*keys, "_chunk").orderBy("_t")
+    rows = charges.withColumn("_t", epoch_micros("transaction_date"))
+    rows = rows.withColumns({"_before": F.lag("_t").over(order), "_after": F.lead("_t").over(order)}).filter(
+        (F.col("_t") - F.col("_before") <= near) | (F.col("_after") - F.col("_t") <= near)
+        | (F.col("_t") - near < opens) | (F.col("_t") + near >= closes)
     )
-    numbered = starts.join(offsets, on=[*keys, "_chunk"], how="inner").withColumn(
-        "_burst", F.col("_offset") + F.sum("_start").over(inside)
+    runs = numbered(rows, "_chunk", "_t", "_t", "_run").groupBy(*keys, "_chunk", "_run").agg(
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+        F.min("transaction_date").alias("burst_start"),
+        F.max("transaction_date").alias("burst_end"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.collect_list("transaction_id").alias("_ids"),
     )
+    # Only runs near an edge are ordered together; any other is a burst of its own.
+    inner = (F.col("_first") - near >= opens) & (F.col("_last") + near < closes)
+    runs = runs.withColumn("_alone", F.when(inner, F.col("_first"))).drop("_chunk", "_run")
     return (
-        numbered.groupBy(*keys, "_burst")
+        numbered(runs, "_alone", "_first", "_last", "_burst")
+        .groupBy(*keys, "_alone", "_burst")
         .agg(
-            F.min("transaction_date").alias("burst_start"),
-            F.max("transaction_date").alias("burst_end"),
-            F.count(F.lit(1)).alias("occurrence_count"),
-            F.sort_array(F.collect_list("transaction_id")).alias("transaction_ids"),
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.sum("_rows").alias("occurrence_count"),
+            F.sort_array(F.flatten(F.collect_list("_ids"))).alias("transaction_ids"),
         )
         .filter(F.col("occurrence_count") >= 2)
         .select(*keys, "burst_start", "burst_end", "occurrence_count", "transaction_ids")
