@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tests.support import products_frame, rows_of, same_rows, ts, tx_frame
+from tests.support import plan_text, products_frame, rows_of, same_rows, ts, tx_frame
 from tillscope.operators import cases, reports, triage
 from tillscope.plans import daily_customers, restatement
 from tillscope.sources import schemas as S
@@ -44,7 +44,9 @@ def test_triage_learns_from_earlier_verdicts(spark):
     tx, cutoff = tx_frame(spark, rows), ts("2024-03-01 00:00:00")
     said = [(k, f"T{k:03}#1", "a", ts("2024-02-01 00:00:00"), "legitimate" if k % 3 else "fraud") for k in range(60)]
     later = [(100 + k, f"T{k:03}#1", "a", cutoff, "fraud") for k in range(50, 90)]
-    run = lambda rows: triage.alert_triage(tx, products, spark.createDataFrame(rows, S.ALERT_DECISIONS), cutoff).collect()
+    ranked = lambda rows: triage.alert_triage(tx, products, spark.createDataFrame(rows, S.ALERT_DECISIONS), cutoff)
+    run = lambda rows: ranked(rows).collect()
+    assert "UDF" not in plan_text(ranked(said))  # scores need no function object sent to the executors
     found = run(said)
     waiting = {r.alert_id for r in cases.flagged_cases(tx).collect()} - {d[1] for d in said}
     assert len(found) == len(waiting) and {r.alert_id for r in found} == waiting

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +55,12 @@ def signals(alerts: DataFrame, tx: DataFrame, products: DataFrame) -> DataFrame:
     return joined.withColumn("signals", F.array(*numbers)).drop("_price", "_sales")
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """What ``model`` says of an alert's ``signals``, as a plain expression, which any executor can be sent."""
+    weighted = (F.element_at("signals", k) * float(weight) for k, weight in enumerate(model.coefficients, 1))
+    return 1 / (1 + F.exp(-sum(weighted, F.lit(float(model.intercept)))))
+
+
 def alert_triage(
     tx: DataFrame, products: DataFrame, decisions: DataFrame, cutoff: dt.datetime, k: float = fraud.DEFAULT_K
 ) -> DataFrame:
@@ -68,14 +74,14 @@ def alert_triage(
     alerts = signals(cases.flagged_cases(tx, k), tx, products).join(known, "alert_id", "left")
     alerts = alerts.select(
         "alert_id", "transaction_id", "customer_id", "amount", F.col("fraud_risk").alias("risk_level"), "verdict",
-        array_to_vector("signals").alias("features"),
+        "signals", array_to_vector("signals").alias("features"),
     ).checkpoint()
     decided = alerts.filter("verdict is not null").select("features", (F.col("verdict") == "fraud").cast("double").alias("label"))
     waiting = alerts.filter("verdict is null")
     if decided.select("label").distinct().count() < 2:
         scored = waiting.withColumn("fraud_score", F.lit(0.5))
     else:
-        scored = LogisticRegression(regParam=0.003, maxIter=50).fit(decided).transform(waiting)
-        scored = scored.withColumn("fraud_score", F.round(F.element_at(vector_to_array("probability"), 2), SCORE_DIGITS))
+        model = LogisticRegression(regParam=0.003, maxIter=50).fit(decided)
+        scored = waiting.withColumn("fraud_score", F.round(_probability(model), SCORE_DIGITS))
     columns = ["alert_id", "transaction_id", "customer_id", "amount", "risk_level", "fraud_score"]
     return scored.select(columns).orderBy(F.desc("fraud_score"), "alert_id")
