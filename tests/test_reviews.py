@@ -58,6 +58,16 @@ def test_triage_learns_from_earlier_verdicts(spark):
     assert {r.fraud_score for r in run([d for d in said if d[4] == "fraud"])} == {0.5}
 
 
+def test_versions_are_computed_by_all_tasks(spark, scratch, monkeypatch):
+    """Only the finished rows, one per date, meet in one task; the joins that make them do not."""
+    plans = []
+    monkeypatch.setattr(restatement, "append", lambda df, path: plans.append(plan_text(df)))
+    versions = spark.createDataFrame([(dt.date(2024, 1, 1), 1)], "report_date date, version int")
+    dated = tx_frame(spark, [sale("T1", 1.0, "2024-01-01 11:00:00")]).withColumn("report_date", restatement.F.to_date("transaction_date"))
+    restatement._store(dated, products_frame(spark, [("P1", "Lamp", "Home", 9.0, 3)]), versions, scratch)
+    assert len(plans) == 1 and ") Coalesce\n" not in plans[0]
+
+
 def test_versions_are_kept(spark, scratch):
     products = products_frame(spark, [("P1", "Lamp", "Home", 9.0, 3)])
     on_time, late = sale("T1", 10.0, "2024-01-02 02:59:59"), sale("T2", 5.0, "2024-01-02 03:00:00")

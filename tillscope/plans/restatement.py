@@ -63,6 +63,7 @@ def _store(dated: DataFrame, products: DataFrame, versions: DataFrame, path: str
         covered = dated.groupBy("report_date").agg(F.count(F.lit(1)).alias("sale_rows"))
         rows: Column = F.coalesce("sale_rows", F.lit(0).cast("long")).alias("sale_rows")
         stored = found.join(versions, "report_date").join(covered, "report_date", "left").select(*VERSION_COLUMNS, rows)
-        append(stored.coalesce(1), path)  # one row per date
+        # One row per date: a single file, but the joins before it stay spread over all tasks.
+        append(stored.repartition(1), path)
     finally:
         versions.unpersist()
