@@ -40,6 +40,18 @@ def test_closed_months_are_merged_once(spark, scratch):
     assert compaction.compact_months(spark, path, S.TRANSACTIONS, "2024-03") == []
 
 
+def test_every_month_is_merged_by_a_task_of_its_own(spark, scratch):
+    """Two large months in one task would double the memory it needs."""
+    path = f"{scratch}/export"
+    rows = [(f"T{k}", "C", "P", 1, 1.0, ts(f"2023-{k % 12 + 1:02}-01 10:00:00"), "cash", "North", ts("2024-04-01 00:00:00")) for k in range(240)]
+    tx = tx_frame(spark, rows).withColumn("export_month", F.date_format("transaction_date", "yyyy-MM"))
+    for _ in range(2):
+        tx.coalesce(1).write.mode("append").partitionBy("export_month").parquet(path)
+    assert len(compaction.compact_months(spark, path, S.TRANSACTIONS, "2024-03")) == 12
+    merged = spark.read.parquet(path).select(F.element_at(F.split(F.input_file_name(), "/"), -1).substr(1, 10)).distinct()
+    assert merged.count() == 12  # file names begin with the number of the task
+
+
 def test_large_months_keep_several_files(spark, scratch):
     path = f"{scratch}/export"
     rows = weekly_loads(spark, path)

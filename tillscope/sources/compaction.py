@@ -13,11 +13,13 @@ step, as HDFS and local disks do.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillscope.plans.storage import unsorted_writes
 from tillscope.sources.files import read_export
 
 MONTH = "export_month"
@@ -123,11 +125,12 @@ def compact_months(
         return []
     run = f"{path}-compaction/run-{number + 1:06d}"
     files = {m.month or "": max(1, sum(m.sizes) // (2 * small_bytes)) for m in chosen}
-    per_month = F.create_map(*(F.lit(x) for pair in files.items() for x in pair))
-    share = F.pmod(F.xxhash64(*schema.names), F.element_at(per_month, F.coalesce(MONTH, F.lit(""))))
+    firsts = dict(zip(files, accumulate(files.values(), initial=0)))
+    of_month = lambda numbers: F.element_at(F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair)), F.coalesce(MONTH, F.lit("")))
+    task = of_month(firsts) + F.pmod(F.xxhash64(*schema.names), of_month(files))
     rows = read_export(spark, path, schema).filter(_of_months([m.month for m in chosen]))
-    tasks = max(sum(files.values()), spark.sparkContext.defaultParallelism)
-    rows.repartition(tasks, MONTH, share).write.partitionBy(MONTH).parquet(f"{run}/merged")
+    with unsorted_writes(spark, 2):  # each task writes one file
+        rows.repartitionById(sum(files.values()), task.cast("int")).write.partitionBy(MONTH).parquet(f"{run}/merged")
     merged = []
     for month in chosen:
         name = f"{MONTH}={NO_MONTH if month.month is None else month.month}"
