@@ -25,6 +25,14 @@ def _awkward(spark):
     )
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, scratch):
+    """One task writes all rows here, but no reader has to take them all."""
+    rows = spark.range(0, 2 * csv.ROWS_PER_FILE + 1, 1, 1)
+    csv.write_csv(rows, f"{scratch}/csv")
+    back = spark.read.option("header", "true").csv(f"{scratch}/csv")
+    assert back.count() == rows.count() and len(back.inputFiles()) == 3
+
+
 def test_csv_round_trip_keeps_every_value(spark, scratch):
     df = _awkward(spark)
     csv.write_csv(df, f"{scratch}/csv")

@@ -6,7 +6,7 @@ both sides (Spark's CSV writer trims white space by default, and line breaks ins
 need multi-line parsing).  Timestamps are written and read with microseconds.
 
 Multi-line parsing reads each file in one task, so write inputs as many files (the writer
-does, one per partition) to keep reads parallel, or read with ``multi_line=False`` if no field holds a
+starts a new one after ``ROWS_PER_FILE`` rows) to keep reads parallel, or read with ``multi_line=False`` if no field holds a
 line break: large files are then split.
 """
 
@@ -34,8 +34,11 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+ROWS_PER_FILE = 250_000
+
 WRITE_OPTIONS = {
     **CSV_OPTIONS,
+    "maxRecordsPerFile": str(ROWS_PER_FILE),
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
