@@ -29,6 +29,10 @@ def made_up_sales(spark):
     )
 
 
+def test_buckets_grow_with_the_table(spark):
+    assert [buckets.bucket_count(spark.range(n), least=8, rows_per_bucket=100) for n in (0, 800, 801, 5000)] == [8, 8, 9, 50]
+
+
 def test_join_without_exchange(spark, scratch, no_broadcast):
     tx = made_up_sales(spark)
     products = products_frame(spark, [(f"P{k}", f"name {k}", "Home", 1.0, 1) for k in range(25)])

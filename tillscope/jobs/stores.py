@@ -572,10 +572,9 @@ def run_monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = T.work_folder(spark, "buckets")
     name = folder.rsplit("-", 1)[-1]
     tx, products = T.transactions(spark, data_dir), T.products(spark, data_dir)
-    sold = buckets.write_bucketed(
-        tx, f"sales_{name}", f"{folder}/sales", "product_id", PRODUCT_BUCKETS, "transaction_date"
-    )
-    catalog = buckets.write_bucketed(products, f"catalog_{name}", f"{folder}/catalog", "product_id", PRODUCT_BUCKETS)
+    count = buckets.bucket_count(tx, PRODUCT_BUCKETS)
+    sold = buckets.write_bucketed(tx, f"sales_{name}", f"{folder}/sales", "product_id", count, "transaction_date")
+    catalog = buckets.write_bucketed(products, f"catalog_{name}", f"{folder}/catalog", "product_id", count)
     return sales.monthly_product_sales(sold, catalog)
 
 
