@@ -6,10 +6,12 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import rows_of, same_rows
 from tillscope.plans import loads
 from tillscope.plans.storage import read_store
+from tillscope.sources import csv
 from tillscope.sources import schemas as S
 
 HEADER = "transaction_id,customer_id,product_id,quantity,amount,transaction_date,payment_method,region"
@@ -62,3 +64,43 @@ def test_rerun_and_audit(spark, scratch):
         loads.csv_daily_load(spark, f"{scratch}/nowhere", f"{scratch}/products2", warehouse, "night-2")
     audit = loads.read_audit(spark, f"{warehouse}/job_runs").orderBy("start_time").collect()
     assert [r.status for r in audit] == ["SUCCESS", "SUCCESS", "FAILED"]
+
+
+@pytest.fixture()
+def small_splits(spark, monkeypatch):
+    """Files of a few lines count as large and are split wherever Spark may split them."""
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 100)
+    spark.conf.set(size, "500")
+    yield
+    spark.conf.set(size, before)
+
+
+def test_one_large_export_is_read_by_many_tasks(spark, scratch, small_splits):
+    path = write(f"{scratch}/large", HEADER, GOOD + BROKEN, 1)
+    found = csv.read_csv(spark, path, S.SHOP_SALES, loads.SHOP_TIMES)
+    whole = csv.read_csv(spark, path, S.SHOP_SALES, loads.SHOP_TIMES, multi_line=True)
+    assert found.rows.select(F.input_file_name()).distinct().count() > 3
+    assert whole.rows.select(F.input_file_name()).distinct().count() == 1
+    assert same_rows(rows_of(found.rows), rows_of(whole.rows))
+    assert same_rows(rows_of(found.rejected), rows_of(whole.rejected))
+
+
+#: Made-up line ends inside fields, open quotes, blank lines and carriage returns.
+SPANNING = ['"a\nb"', '"a ""b""\n,c"', 'x"y,"z', '"a"b', "a\rb", '"a\r\nb"', "a\n \nb", "a\n\nb"]
+
+
+@pytest.mark.parametrize("region", SPANNING)
+def test_large_exports_keep_fields_that_span_lines(spark, scratch, small_splits, region):
+    lines = [*GOOD[:20], f"T80,C1,P1,1,7.5,2024-01-01 08:00:00,cash,{region}", *GOOD[20:]]
+    path = write(f"{scratch}/spanning", HEADER, lines, 1)
+    assert csv.needs_multi_line(spark, path)
+    found = csv.read_csv(spark, path, S.SHOP_SALES, loads.SHOP_TIMES)
+    whole = csv.read_csv(spark, path, S.SHOP_SALES, loads.SHOP_TIMES, multi_line=True)
+    assert same_rows(rows_of(found.rows), rows_of(whole.rows))
+
+
+def test_long_quoted_fields_are_single_lines(spark):
+    long = spark.range(1).select(F.concat(F.lit('T1,"'), F.repeat(F.lit('""x'), 500_000), F.lit('",,é "q",""')).alias("value"))
+    assert long.filter(F.col("value").rlike(csv.RECORD_LINE)).count() == 1

@@ -163,12 +163,13 @@ def csv_daily_load(
     warehouse: str,
     run_id: str,
     timestamp_format: str = SHOP_TIMES,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> LoadResult:
     """The nightly load straight from the shop's CSV exports: every file below the two paths.
 
     The files have a header, the columns of ``transactions`` without ``received_at``, and those of
-    ``products``.  An empty field, quoted or not, is null.  Lines that do not parse are set aside before
+    ``products``.  They may be few and large; ``multi_line`` is as in :func:`tillscope.sources.csv.read_csv`.
+    An empty field, quoted or not, is null.  Lines that do not parse are set aside before
     anything is counted: they are stored under ``run_id`` in ``rejected_lines``, with the file kind
     they came from, and count as failed records in the audit row.  The rest is cleaned, enriched and
     stored as in :func:`etl_daily_load`; the result's ``rows`` are the enriched sales.

@@ -5,9 +5,9 @@ quoted fields, non-ASCII text, bare double quotes and NaN.  That needs explicit
 both sides (Spark's CSV writer trims white space by default, and line breaks inside fields
 need multi-line parsing).  Timestamps are written and read with microseconds.
 
-Multi-line parsing reads each file in one task, so write inputs as many files (the writer
-starts a new one after ``ROWS_PER_FILE`` rows) to keep reads parallel, or read with ``multi_line=False`` if no field holds a
-line break: large files are then split.
+Multi-line parsing reads each file in one task.  The writer therefore starts a new file after
+``ROWS_PER_FILE`` rows, and input with files above ``WHOLE_FILE_BYTES`` is first searched for fields that
+span lines: without any, every line is a record and the files are split over many tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +35,12 @@ CSV_OPTIONS = {
 }
 
 ROWS_PER_FILE = 250_000
+WHOLE_FILE_BYTES = 128 * 1024**2
+
+# A line that is a record by itself: every field is quoted from end to end or does not start with a quote.
+# Blank lines and carriage returns are left to multi-line parsing, which treats them differently.
+_FIELD = r'(?:(?:"[^"\r]*+")++|[^",\r][^,\r]*+)?+'
+RECORD_LINE = rf"\A(?=[\x00-\x20]*+[^\x00-\x20]){_FIELD}(?:,{_FIELD})*+\z"
 
 WRITE_OPTIONS = {
     **CSV_OPTIONS,
@@ -73,6 +79,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
+def needs_multi_line(spark: SparkSession, path: str) -> bool:
+    """False when the files at ``path`` are too large for one task each and each of their lines is a record."""
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    if (largest or 0) <= WHOLE_FILE_BYTES:
+        return True
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return not lines.agg(F.bool_and(F.col("value").rlike(RECORD_LINE))).first()[0]
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -80,7 +95,7 @@ def read_csv(
     timestamp_format: str | None = None,
     absent: tuple[str, ...] = (),
     infer_schema: bool = False,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> CsvRead:
     """Read header CSV with ``schema``; rows whose fields do not parse go to ``rejected``.
 
@@ -88,11 +103,14 @@ def read_csv(
     A query over a few columns of the result therefore never brings a rejected record back, as it
     would on the CSV files, where Spark parses only the selected columns.  ``timestamp_format``
     replaces the default of microseconds after a ``T``; ``absent`` names columns of ``schema`` that
-    the files do not have, which become null.
+    the files do not have, which become null.  ``multi_line`` says whether fields may hold line breaks; by
+    default they may, and :func:`needs_multi_line` finds out whether large files can be split all the same.
 
     ``infer_schema=True`` ignores ``schema`` and lets Spark guess the types (opt-in only: it
     costs an extra pass over the data and the guessed types can change from file to file).
     """
+    if multi_line is None:
+        multi_line = needs_multi_line(spark, path)
     options = READ_OPTIONS | {"multiLine": str(multi_line).lower()}
     if timestamp_format:
         options["timestampNTZFormat"] = timestamp_format
